@@ -118,13 +118,14 @@ CALCULATED_COLUMNS = ("race_year", "team_name", "driver_id", "driver_name", "rac
 
 
 def calculated_rows(results: DataFrame, races: DataFrame, drivers: DataFrame,
-                    constructors: DataFrame, now=None) -> DataFrame:
+                    constructors: DataFrame, now=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Top-ten finishes with season, team and driver, scored 11 minus position.
 
     ``points`` is the delivered score truncated toward zero into an int.
+    ``carry`` names result columns to keep at the end (for audits).
     """
     res = (results.filter(F.col("position").between(1, 10))
-                  .select("race_id", "driver_id", "constructor_id", "position", "points"))
+                  .select("race_id", "driver_id", "constructor_id", "position", "points", *carry))
     race = races.select("race_id", "race_year")
     driver = drivers.select("driver_id", F.col("name").alias("driver_name"))
     team = constructors.select("constructor_id", F.col("name").alias("team_name"))
@@ -135,6 +136,7 @@ def calculated_rows(results: DataFrame, races: DataFrame, drivers: DataFrame,
         position_points("position").cast("int").alias("calculated_points"),
         _now(now).alias("created_date"),
         F.lit(None).cast("timestamp").alias("updated_date"),
+        *carry,
     )
 
 
