@@ -20,6 +20,15 @@ from pyspark.sql import types as T
 VALIDITY = ("valid_from_version", "valid_to_version", "valid_from_ts", "valid_to_ts")
 
 
+def utc(ts: dt.datetime) -> dt.datetime:
+    """``ts`` as an aware UTC datetime; a naive value is taken to be UTC already.
+
+    Spark converts a naive Python datetime with the Python process's local
+    zone, so stamps always cross into Spark as aware values.
+    """
+    return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts.astimezone(dt.timezone.utc)
+
+
 @dataclass(frozen=True)
 class History:
     """History rows plus the version log and retention horizon."""
@@ -40,6 +49,7 @@ class History:
 
 def history_start(state: DataFrame, keys: Sequence[str], ts: dt.datetime, version: int = 0) -> History:
     """Make ``state`` the first version of a new history."""
+    ts = utc(ts)
     rows = state.select(
         *state.columns,
         F.lit(version).cast("int").alias("valid_from_version"),
@@ -59,6 +69,7 @@ def history_record(history: History, state: DataFrame, version: int, ts: dt.date
     does all of it; each joined row yields its closed-or-kept old row and, when
     needed, its new row.
     """
+    ts = utc(ts)
     if history.versions and version <= history.last_version:
         raise ValueError(f"version {version} is not after {history.last_version}")
     business = history.business_columns
@@ -122,6 +133,7 @@ def as_of_version(history: History, version: int) -> DataFrame:
 
 def as_of_timestamp(history: History, ts: dt.datetime) -> DataFrame:
     """The table as it stood at moment ``ts``: the latest version recorded at or before it."""
+    ts = utc(ts)
     first_ts = history.versions[0][1]
     if ts < first_ts:
         raise ValueError(f"{ts} is before the first version ({first_ts})")
@@ -172,6 +184,7 @@ def history_expire(history: History, cutoff_ts: dt.datetime) -> History:
     The cutoff becomes the retention horizon: later reads of any earlier moment
     or version are refused because their rows are gone.
     """
+    cutoff_ts = utc(cutoff_ts)
     t = F.lit(cutoff_ts).cast("timestamp")
     kept = history.rows.filter(F.col("valid_to_ts").isNull() | (F.col("valid_to_ts") > t))
     horizon = cutoff_ts if history.horizon_ts is None else max(history.horizon_ts, cutoff_ts)

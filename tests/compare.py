@@ -15,13 +15,22 @@ RAW_TABLES = ("raw_circuits", "raw_races", "raw_constructors", "raw_drivers", "r
 OPEN_COLUMNS = {"ingestion_date", "created_date", "updated_date"}
 
 
-def duckdb_frame(sql: str, feed_dir: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, feed_dir: str) -> list[tuple]:
+    """Rows as plain Python values (None for NULL)."""
+    return _connect(feed_dir).execute(sql).fetchall()
+
+
+def _connect(feed_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in RAW_TABLES:
         path = Path(feed_dir) / f"{name}.parquet"
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duckdb_frame(sql: str, feed_dir: str) -> pd.DataFrame:
+    return _connect(feed_dir).execute(sql).df()
 
 
 def _norm(v):
