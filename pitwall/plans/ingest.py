@@ -24,7 +24,8 @@ from pitwall.operators.quality import any_null, split_null_keys
 from pitwall.plans.tables import (DEFAULT_SOURCE, fact_rows, latest_raw, load_dimension)
 from pitwall.schemas import DATASETS, FACTS, LOAD_ORDER
 from pitwall.session import new_workspace
-from pitwall.sinks.tables import overwrite_partitions, path_exists, staged_overwrite_partitions
+from pitwall.sinks.tables import (clustered, overwrite_partitions, path_exists, write_path,
+                                  staged_overwrite_partitions)
 from pitwall.sources.feed import drop_dates, last_drop, read_drop, validate_drop_date
 
 BUCKET = "race_bucket"
@@ -95,22 +96,23 @@ def read_table(spark: SparkSession, store: FeedStore, dataset: str) -> DataFrame
 
 
 def load_dimension_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset: str,
-                        file_date: str, data_source: str = DEFAULT_SOURCE, now=None) -> tuple:
-    """Replace a dimension table with drop ``file_date``; returns its counts."""
+                        file_date: str, data_source: str = DEFAULT_SOURCE, now=None,
+                        counts: bool = True) -> tuple | None:
+    """Replace a dimension table with drop ``file_date``; returns its counts if asked."""
     raw = read_drop(spark, feed_dir, dataset, file_date)
     table, bad = load_dimension(raw, dataset, file_date, data_source, now)
     _write_quarantine(bad, store, dataset)
-    writer = table.write.mode("overwrite")
-    if dataset == "races":
-        writer = writer.partitionBy("race_year")
-    writer.parquet(store.table(dataset))
+    write_path(table, store.table(dataset), "overwrite", ["race_year"] if dataset == "races" else [])
+    if not counts:
+        return None
     read, quarantined = _drop_counts(raw, DATASETS[dataset].raw_keys)
     return dataset, read, quarantined, spark.read.parquet(store.table(dataset)).count()
 
 
 def load_fact_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset: str,
-                   file_date: str, data_source: str = DEFAULT_SOURCE, now=None) -> tuple:
-    """Upsert drop ``file_date`` of a fact into its stored table; returns its counts."""
+                   file_date: str, data_source: str = DEFAULT_SOURCE, now=None,
+                   counts: bool = True) -> tuple | None:
+    """Upsert drop ``file_date`` of a fact into its stored table; returns its counts if asked."""
     spec = DATASETS[dataset]
     raw = read_drop(spark, feed_dir, dataset, file_date)
     good, bad = split_null_keys(raw, spec.raw_keys)
@@ -125,16 +127,18 @@ def load_fact_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset
         merged = upsert_all(old, batch, list(spec.keys))
         staged_overwrite_partitions(spark, merged, path, [BUCKET], store.staging)
     else:
-        batch.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        write_path(batch, path, "errorifexists", [BUCKET])
+    if not counts:
+        return None
     read, quarantined = _drop_counts(raw, spec.raw_keys)
     return dataset, read, quarantined, spark.read.parquet(path).count()
 
 
 def load_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset: str, file_date: str,
-              data_source: str = DEFAULT_SOURCE, now=None) -> tuple:
+              data_source: str = DEFAULT_SOURCE, now=None, counts: bool = True) -> tuple | None:
     if dataset in FACTS:
-        return load_fact_drop(spark, feed_dir, store, dataset, file_date, data_source, now)
-    return load_dimension_drop(spark, feed_dir, store, dataset, file_date, data_source, now)
+        return load_fact_drop(spark, feed_dir, store, dataset, file_date, data_source, now, counts)
+    return load_dimension_drop(spark, feed_dir, store, dataset, file_date, data_source, now, counts)
 
 
 def run_ingest_batch(spark: SparkSession, feed_dir: str, store: FeedStore, file_date: str,

@@ -29,7 +29,7 @@ def path_exists(spark: SparkSession, path: str, schema: T.StructType | None = No
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a catalog table's rows, schema and layout."""
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = clustered(df, partition_by).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -48,7 +48,7 @@ def write_external_table(df: DataFrame, name: str, path: str) -> None:
 def write_path(df: DataFrame, path: str, mode: str = "errorifexists",
                partition_by: Sequence[str] = ()) -> None:
     """Write files with no catalog entry; ``errorifexists`` refuses an existing folder."""
-    writer = df.write.mode(mode)
+    writer = clustered(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -74,9 +74,19 @@ def write_merge_schema(spark: SparkSession, df: DataFrame, name: str) -> None:
     df.select(*cols).write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by their output partition before a partitioned write.
+
+    Without this every task writes a file into every partition it holds rows
+    for (tasks x partitions small files).  The shuffle puts each output
+    partition in one task; adaptive execution merges the small ones.
+    """
+    return df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (creating the table if absent)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
@@ -88,6 +98,6 @@ def staged_overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
     which the caller may keep as the record of what was written.
     """
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
+    clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
     overwrite_partitions(spark.read.schema(df.schema).parquet(staging), path, partition_by)
     return staging
