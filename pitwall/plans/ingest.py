@@ -125,9 +125,9 @@ def load_fact_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset
         touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
         old = spark.read.schema(batch.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
         merged = upsert_all(old, batch, list(spec.keys))
-        staged_overwrite_partitions(spark, merged, path, [BUCKET], store.staging)
+        staged_overwrite_partitions(spark, merged, path, [BUCKET], store.staging, cluster=False)
     else:
-        write_path(batch, path, "errorifexists", [BUCKET])
+        write_path(batch, path, "errorifexists", [BUCKET], cluster=False)
     if not counts:
         return None
     read, quarantined = _drop_counts(raw, spec.raw_keys)

@@ -46,9 +46,13 @@ def write_external_table(df: DataFrame, name: str, path: str) -> None:
 
 
 def write_path(df: DataFrame, path: str, mode: str = "errorifexists",
-               partition_by: Sequence[str] = ()) -> None:
-    """Write files with no catalog entry; ``errorifexists`` refuses an existing folder."""
-    writer = clustered(df, partition_by).write.mode(mode)
+               partition_by: Sequence[str] = (), cluster: bool = True) -> None:
+    """Write files with no catalog entry; ``errorifexists`` refuses an existing folder.
+
+    ``cluster`` groups rows by output partition first (see ``clustered``); leave
+    it off for tables with few, large partitions such as race buckets.
+    """
+    writer = (clustered(df, partition_by) if cluster else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -78,26 +82,36 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows grouped by their output partition before a partitioned write.
 
     Without this every task writes a file into every partition it holds rows
-    for (tasks x partitions small files).  The shuffle puts each output
-    partition in one task; adaptive execution merges the small ones.
+    for (tasks x partitions small files).  Hashing on the partition columns
+    into ``spark.sql.shuffle.partitions`` tasks puts each output partition in
+    one task while the tasks write in parallel; the partition count is fixed
+    so that adaptive execution does not fold all writers into one task.
+    Output partitions are bounded by design (a season, a bucket of races), so
+    one task per partition value stays small at any table size.
     """
-    return df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+    if not partition_by:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *[F.col(c) for c in partition_by])
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                         cluster: bool = True) -> None:
     """Replace only the partitions present in ``df`` (creating the table if absent)."""
-    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ((clustered(df, partition_by) if cluster else df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
 def staged_overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
-                                partition_by: Sequence[str], staging_root: str) -> str:
+                                partition_by: Sequence[str], staging_root: str,
+                                cluster: bool = True) -> str:
     """Stage ``df`` beside the table, then replace the partitions it holds.
 
     Use this when ``df`` reads from ``path`` itself.  Returns the staging path,
     which the caller may keep as the record of what was written.
     """
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
-    overwrite_partitions(spark.read.schema(df.schema).parquet(staging), path, partition_by)
+    (clustered(df, partition_by) if cluster else df).write.mode("errorifexists") \
+        .partitionBy(*partition_by).parquet(staging)
+    overwrite_partitions(spark.read.schema(df.schema).parquet(staging), path, partition_by, cluster=False)
     return staging
