@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import full_name, race_start_timestamp
-from pitwall.operators.dedupe import dedupe_by_key
+from pitwall.operators.dedupe import dedupe_by_key, latest_per_key
 from pitwall.operators.quality import split_null_keys
 from pitwall.schemas import DATASETS, Dataset
 from pitwall.sources.feed import last_drop, read_drop, read_up_to
@@ -113,8 +113,16 @@ def winner_order(spec: Dataset) -> list[Column]:
 
 
 def latest_raw(raw: DataFrame, dataset: str) -> DataFrame:
-    """One raw row per key: the newest drop's, lowest row id within it."""
+    """One raw row per key: the newest drop's, lowest row id within it.
+
+    Where the feed has a row id, rows sharing (drop, row id) are copies, so that
+    order already decides and Catalyst can prune every column the caller does
+    not use.  Without a row id, the remaining columns break ties so that the
+    choice among differing rows of one drop is still deterministic.
+    """
     spec = DATASETS[dataset]
+    if spec.winner:
+        return latest_per_key(raw, spec.raw_keys, winner_order(spec))
     return dedupe_by_key(raw, spec.raw_keys, winner_order(spec))
 
 
