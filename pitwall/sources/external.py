@@ -15,13 +15,13 @@ from pitwall.schemas import DATASETS, LOAD_ORDER
 
 # File format and reader options of each dataset as the feed delivers it.
 FEED_FORMATS = {
-    "circuits": ("csv", {"header": "true", "nullValue": "\\N"}),
-    "races": ("csv", {"header": "true", "nullValue": "\\N"}),
+    "circuits": ("csv", {"header": "true"}),
+    "races": ("csv", {"header": "true"}),
     "constructors": ("json", {}),
     "drivers": ("json", {}),
     "results": ("json", {}),
     "pit_stops": ("json", {"multiLine": "true"}),
-    "lap_times": ("csv", {"header": "false", "nullValue": "\\N"}),
+    "lap_times": ("csv", {"header": "false"}),
     "qualifying": ("json", {"multiLine": "true"}),
 }
 

@@ -3,7 +3,9 @@
 The feed delivers CSV (with or without a header line, one file or a folder of
 parts) and JSON (one object per line, or multi-line arrays).  Readers take the
 fixed schema of the dataset; values that do not parse become NULL (PERMISSIVE
-mode) and the rest of the row survives.  ``\\N`` marks "no value" in CSV.
+mode) and the rest of the row survives.  An empty CSV field is NULL; the feed's
+``\\N`` marker stays text unless ``null_value`` asks otherwise, since loading
+jobs keep it as delivered.
 """
 
 from __future__ import annotations
@@ -12,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """A CSV file or folder of parts under a fixed schema."""
-    return (spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
-            .option("nullValue", "\\N").csv(path))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+             null_value: str | None = None) -> DataFrame:
+    """A CSV file or folder of headerless parts under a fixed schema."""
+    reader = spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
 
 
 def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
