@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.changes import upsert_all
+from pitwall.plans import parallel
 from pitwall.operators.quality import any_null, split_null_keys
 from pitwall.plans.tables import (DEFAULT_SOURCE, fact_rows, latest_raw, load_dimension)
 from pitwall.schemas import DATASETS, FACTS, LOAD_ORDER
 from pitwall.session import new_workspace
-from pitwall.sinks.tables import (clustered, overwrite_partitions, path_exists, write_path,
-                                  staged_overwrite_partitions)
+from pitwall.sinks.tables import overwrite_partitions, path_exists, write_path
 from pitwall.sources.feed import drop_dates, last_drop, read_drop, validate_drop_date
 
 BUCKET = "race_bucket"
@@ -57,10 +57,6 @@ class FeedStore:
     def quarantine(self, dataset: str) -> str:
         return f"{self.root}/quarantine/{dataset}"
 
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/staging"
-
     @property
     def load_log(self) -> str:
         return f"{self.root}/loaded_drops"
@@ -125,7 +121,7 @@ def load_fact_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset
         touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
         old = spark.read.schema(batch.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
         merged = upsert_all(old, batch, list(spec.keys))
-        staged_overwrite_partitions(spark, merged, path, [BUCKET], store.staging, cluster=False)
+        overwrite_partitions(merged, path, [BUCKET], cluster=False)
     else:
         write_path(batch, path, "errorifexists", [BUCKET], cluster=False)
     if not counts:
@@ -145,18 +141,19 @@ def run_ingest_batch(spark: SparkSession, feed_dir: str, store: FeedStore, file_
                      data_source: str = DEFAULT_SOURCE) -> list[tuple]:
     """Load one drop into all eight tables with one shared ingestion timestamp.
 
-    A failure stops the run and raises ``LoadError``; tables loaded earlier in
-    the run stay loaded.
+    The eight loads are independent and run side by side.  A failure raises
+    ``LoadError`` after the others finished; tables loaded in the run stay loaded.
     """
     validate_drop_date(file_date)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    counts: list[tuple] = []
-    for dataset in LOAD_ORDER:
-        try:
-            counts.append(load_drop(spark, feed_dir, store, dataset, file_date, data_source, now))
-        except Exception as exc:
-            raise LoadError(dataset, counts, exc) from exc
-    return counts
+    now = dt.datetime.now(dt.timezone.utc)
+    tasks = [(d, lambda d=d: load_drop(spark, feed_dir, store, d, file_date, data_source, now))
+             for d in LOAD_ORDER]
+    try:
+        done = parallel.run_all(tasks)
+    except parallel.TaskFailed as exc:
+        raise LoadError(exc.name, [exc.completed[d] for d in LOAD_ORDER if d in exc.completed],
+                        exc.__cause__) from exc
+    return [done[d] for d in LOAD_ORDER]
 
 
 def _completed_drops(spark: SparkSession, store: FeedStore) -> set[str]:

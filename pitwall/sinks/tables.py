@@ -1,14 +1,12 @@
 """Storing DataFrames as Parquet tables, by catalog name or by path.
 
-Replacing only some partitions of a table that is also being read needs a
-staging copy: Spark refuses to overwrite a path that feeds the same write, and
-a cache can be evicted and recomputed from the replaced files.  The staged copy
-is written first; only then are the target partitions replaced.
+Partition-level replacement uses Spark's dynamic partition overwrite, which
+commits new partitions only after the whole job has run; never a cache, which
+could be evicted and recomputed from files already replaced.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -97,21 +95,13 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                          cluster: bool = True) -> None:
-    """Replace only the partitions present in ``df`` (creating the table if absent)."""
-    ((clustered(df, partition_by) if cluster else df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
+    """Replace only the partitions present in ``df`` (creating the table if absent).
 
-def staged_overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
-                                partition_by: Sequence[str], staging_root: str,
-                                cluster: bool = True) -> str:
-    """Stage ``df`` beside the table, then replace the partitions it holds.
-
-    Use this when ``df`` reads from ``path`` itself.  Returns the staging path,
-    which the caller may keep as the record of what was written.
+    ``df`` may read the very partitions it replaces: in dynamic mode Spark
+    writes into a staging folder under ``path`` and swaps the partitions only
+    when the job commits, after every task has finished reading.  A failed job
+    leaves the old partitions as they were, and a retried task reads the same
+    old files.  (A static overwrite deletes first, so it cannot read ``path``.)
     """
-    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    (clustered(df, partition_by) if cluster else df).write.mode("errorifexists") \
-        .partitionBy(*partition_by).parquet(staging)
-    overwrite_partitions(spark.read.schema(df.schema).parquet(staging), path, partition_by, cluster=False)
-    return staging
+    ((clustered(df, partition_by) if cluster else df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).parquet(path))
