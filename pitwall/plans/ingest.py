@@ -12,7 +12,6 @@ drop.  Loading a drop again changes nothing but ``ingestion_date``.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
