@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import position_points, truncate_to_int
 from pitwall.operators.ranking import rank_in_group
-from pitwall.plans.tables import _now, dimension_state, results_state
+from pitwall.plans.tables import run_stamp, dimension_state, results_state
 from pitwall.sources.feed import last_drop
 
 RACE_RESULTS_COLUMNS = (
@@ -48,7 +48,7 @@ def race_results_joined(results: DataFrame, races: DataFrame, circuits: DataFram
                          F.col("time").alias("race_time"), "points", "position", "file_date")
     joined = (res.join(race, "race_id").join(circuit, "circuit_id")
                  .join(driver, "driver_id").join(team, "constructor_id"))
-    return joined.select(*RACE_RESULTS_COLUMNS, _now(now).alias("created_date"))
+    return joined.select(*RACE_RESULTS_COLUMNS, run_stamp(now).alias("created_date"))
 
 
 def split_race_results(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +134,7 @@ def calculated_rows(results: DataFrame, races: DataFrame, drivers: DataFrame,
         "race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
         truncate_to_int("points").alias("points"),
         position_points("position").cast("int").alias("calculated_points"),
-        _now(now).alias("created_date"),
+        run_stamp(now).alias("created_date"),
         F.lit(None).cast("timestamp").alias("updated_date"),
         *carry,
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import duration_ms, is_clock_time
 from pitwall.operators.changes import delete_where, update_where
 from pitwall.operators.ranking import rank_in_group
+from pitwall.plans import marts
 from pitwall.plans.marts import calculated_rows, dimensions, race_results
 from pitwall.plans.tables import (dimension_state, lap_times_state, pit_stops_state,
                                   qualifying_state, results_state)
@@ -239,3 +240,34 @@ def delete_unscored_results(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Results without those classified below tenth; unclassified results stay."""
     res = results_state(spark, feed_dir).select("race_id", "driver_id", "position", "points")
     return delete_where(res, F.col("position") > 10)
+
+
+def points_gap_to_champion(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per season and driver: standing, points and points behind the season's leader.
+
+    The leader's total is a per-season maximum joined back (one row per season),
+    so no season is gathered into one task beyond its own standings.
+    """
+    standings = marts.driver_standings(spark, feed_dir)
+    best = standings.groupBy(F.col("race_year").alias("_season")).agg(
+        F.max("total_points").alias("_leader_points"))
+    return (standings.join(best, F.col("race_year").eqNullSafe(F.col("_season")))
+            .select("race_year", "driver_name", "driver_nationality", "total_points", "rank",
+                    (F.col("_leader_points") - F.col("total_points")).alias("points_behind")))
+
+
+def qualifying_teammate_battles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per season, team and driver: qualifying sessions shared with a team-mate who
+    also set a position, and how often the driver qualified ahead of all of them."""
+    placed = (qualifying_state(spark, feed_dir)
+              .filter(F.col("position").isNotNull() & F.col("constructor_id").isNotNull())
+              .select("race_id", "driver_id", "constructor_id", "position")
+              .join(_races(spark, feed_dir).select("race_id", "race_year"), "race_id"))
+    car = Window.partitionBy("race_id", "constructor_id")
+    step = (placed.withColumn("_cars", F.count(F.lit(1)).over(car))
+                  .withColumn("_best", F.min("position").over(car)))
+    step = step.withColumn("_at_best", F.count(F.when(F.col("position") == F.col("_best"), 1)).over(car))
+    ahead = (F.col("position") == F.col("_best")) & (F.col("_at_best") == 1)
+    return (step.filter(F.col("_cars") >= 2)
+            .groupBy("race_year", "constructor_id", "driver_id")
+            .agg(F.count(F.lit(1)).alias("shared_sessions"), F.count(F.when(ahead, 1)).alias("ahead")))

@@ -28,7 +28,8 @@ from pitwall.sources.feed import last_drop, read_drop, read_up_to
 DEFAULT_SOURCE = "feed"
 
 
-def _now(now) -> Column:
+def run_stamp(now) -> Column:
+    """The run's timestamp: ``now`` when given, else the query's current time."""
     return F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
 
 
@@ -43,7 +44,7 @@ def circuits_rows(raw: DataFrame, file_date: str, data_source: str = DEFAULT_SOU
     return raw.select(*_renamed(DATASETS["circuits"]),
                       F.lit(data_source).alias("data_source"),
                       F.lit(file_date).alias("file_date"),
-                      _now(now).alias("ingestion_date"))
+                      run_stamp(now).alias("ingestion_date"))
 
 
 def races_rows(raw: DataFrame, file_date: str, data_source: str = DEFAULT_SOURCE, now=None) -> DataFrame:
@@ -52,13 +53,13 @@ def races_rows(raw: DataFrame, file_date: str, data_source: str = DEFAULT_SOURCE
                       race_start_timestamp("date", "time").alias("race_timestamp"),
                       F.lit(data_source).alias("data_source"),
                       F.lit(file_date).alias("file_date"),
-                      _now(now).alias("ingestion_date"))
+                      run_stamp(now).alias("ingestion_date"))
 
 
 def constructors_rows(raw: DataFrame, file_date: str, data_source: str = DEFAULT_SOURCE, now=None) -> DataFrame:
     """constructors: renamed columns, url dropped, audit columns appended."""
     return raw.select(*_renamed(DATASETS["constructors"]),
-                      _now(now).alias("ingestion_date"),
+                      run_stamp(now).alias("ingestion_date"),
                       F.lit(data_source).alias("data_source"),
                       F.lit(file_date).alias("file_date"))
 
@@ -71,7 +72,7 @@ def drivers_rows(raw: DataFrame, file_date: str, data_source: str = DEFAULT_SOUR
         "number", "code",
         full_name(F.col("name.forename"), F.col("name.surname")).alias("name"),
         "dob", "nationality",
-        _now(now).alias("ingestion_date"),
+        run_stamp(now).alias("ingestion_date"),
         F.lit(data_source).alias("data_source"),
         F.lit(file_date).alias("file_date"),
     )
@@ -131,19 +132,19 @@ def results_rows(raw: DataFrame, data_source: str = DEFAULT_SOURCE, now=None) ->
     cols = [c for c in _renamed(DATASETS["results"])]
     body, race = cols[:-1], cols[-1]
     return raw.select(*body, F.lit(data_source).alias("data_source"), "file_date",
-                      _now(now).alias("ingestion_date"), race)
+                      run_stamp(now).alias("ingestion_date"), race)
 
 
 def pit_stops_rows(raw: DataFrame, now=None) -> DataFrame:
-    return raw.select(*_renamed(DATASETS["pit_stops"]), _now(now).alias("ingestion_date"))
+    return raw.select(*_renamed(DATASETS["pit_stops"]), run_stamp(now).alias("ingestion_date"))
 
 
 def lap_times_rows(raw: DataFrame, now=None) -> DataFrame:
-    return raw.select(*_renamed(DATASETS["lap_times"]), _now(now).alias("ingestion_date"))
+    return raw.select(*_renamed(DATASETS["lap_times"]), run_stamp(now).alias("ingestion_date"))
 
 
 def qualifying_rows(raw: DataFrame, now=None) -> DataFrame:
-    return raw.select(*_renamed(DATASETS["qualifying"]), _now(now).alias("ingestion_date"))
+    return raw.select(*_renamed(DATASETS["qualifying"]), run_stamp(now).alias("ingestion_date"))
 
 
 def fact_rows(raw: DataFrame, dataset: str, data_source: str = DEFAULT_SOURCE, now=None) -> DataFrame:
