@@ -8,7 +8,7 @@ stored copies current drop by drop and is tested to give the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import position_points, truncate_to_int
@@ -52,11 +52,18 @@ def race_results_joined(results: DataFrame, races: DataFrame, circuits: DataFram
 
 
 def split_race_results(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows keyed by a unique non-NULL (race_id, driver_name), quarantined rows)."""
-    w = Window.partitionBy("race_id", "driver_name")
-    counted = joined.withColumn("_key_rows", F.count(F.lit(1)).over(w))
-    bad = F.col("driver_name").isNull() | (F.col("_key_rows") > 1)
-    return (counted.filter(~bad).drop("_key_rows"), counted.filter(bad).drop("_key_rows"))
+    """(rows keyed by a unique non-NULL (race_id, driver_name), quarantined rows).
+
+    Repeated keys are found with a partial-then-final count, then the rows are
+    split by a semi / anti join against them.
+    """
+    named = joined.filter(F.col("driver_name").isNotNull())
+    repeated = (named.groupBy("race_id", "driver_name").agg(F.count(F.lit(1)).alias("_key_rows"))
+                .filter(F.col("_key_rows") > 1).select("race_id", "driver_name"))
+    good = named.join(repeated, ["race_id", "driver_name"], "left_anti")
+    bad = (named.join(repeated, ["race_id", "driver_name"], "left_semi")
+           .unionByName(joined.filter(F.col("driver_name").isNull())))
+    return good.select(*joined.columns), bad.select(*joined.columns)
 
 
 def race_results(spark: SparkSession, feed_dir: str, now=None) -> DataFrame:

@@ -9,7 +9,7 @@ queries join a per-group minimum back instead of sorting whole groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import duration_ms, is_clock_time
@@ -122,6 +122,26 @@ def retirement_rate_by_season(spark: SparkSession, feed_dir: str) -> DataFrame:
                         F.lit(1.0) - F.col("classified") / F.col("entries")))
 
 
+def head_to_head(entries: DataFrame, count_name: str) -> DataFrame:
+    """Per season, team and driver: events shared with at least one placed team-mate,
+    and how often the driver placed ahead of every one of them.
+
+    ``entries`` holds race_id, race_year, constructor_id, driver_id and a non-NULL
+    position.  Car counts and the best position per (race, team) are partial-then-
+    final aggregates joined back, so a crowded group is never sorted in one task.
+    """
+    cars = entries.groupBy("race_id", "constructor_id").agg(
+        F.count(F.lit(1)).alias("_cars"), F.min("position").alias("_best"))
+    at_best = (entries.join(cars, ["race_id", "constructor_id"])
+               .filter(F.col("position") == F.col("_best"))
+               .groupBy("race_id", "constructor_id").agg(F.count(F.lit(1)).alias("_at_best")))
+    shared = (entries.join(cars.filter(F.col("_cars") >= 2), ["race_id", "constructor_id"])
+              .join(at_best, ["race_id", "constructor_id"]))
+    ahead = (F.col("position") == F.col("_best")) & (F.col("_at_best") == 1)
+    return (shared.groupBy("race_year", "constructor_id", "driver_id")
+            .agg(F.count(F.lit(1)).alias(count_name), F.count(F.when(ahead, 1)).alias("ahead")))
+
+
 def teammate_battles(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per season, team and driver: races shared with a classified team-mate, and
     how often the driver finished ahead of every classified team-mate."""
@@ -129,15 +149,7 @@ def teammate_battles(spark: SparkSession, feed_dir: str) -> DataFrame:
                   .filter(F.col("position").isNotNull() & F.col("constructor_id").isNotNull())
                   .select("race_id", "driver_id", "constructor_id", "position")
                   .join(_races(spark, feed_dir).select("race_id", "race_year"), "race_id"))
-    car = Window.partitionBy("race_id", "constructor_id")
-    step = (classified
-            .withColumn("_cars", F.count(F.lit(1)).over(car))
-            .withColumn("_best", F.min("position").over(car)))
-    step = step.withColumn("_at_best", F.count(F.when(F.col("position") == F.col("_best"), 1)).over(car))
-    shared = step.filter(F.col("_cars") >= 2)
-    ahead = (F.col("position") == F.col("_best")) & (F.col("_at_best") == 1)
-    return (shared.groupBy("race_year", "constructor_id", "driver_id")
-            .agg(F.count(F.lit(1)).alias("shared_races"), F.count(F.when(ahead, 1)).alias("ahead")))
+    return head_to_head(classified, "shared_races")
 
 
 def pit_stop_duration_check(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -263,11 +275,4 @@ def qualifying_teammate_battles(spark: SparkSession, feed_dir: str) -> DataFrame
               .filter(F.col("position").isNotNull() & F.col("constructor_id").isNotNull())
               .select("race_id", "driver_id", "constructor_id", "position")
               .join(_races(spark, feed_dir).select("race_id", "race_year"), "race_id"))
-    car = Window.partitionBy("race_id", "constructor_id")
-    step = (placed.withColumn("_cars", F.count(F.lit(1)).over(car))
-                  .withColumn("_best", F.min("position").over(car)))
-    step = step.withColumn("_at_best", F.count(F.when(F.col("position") == F.col("_best"), 1)).over(car))
-    ahead = (F.col("position") == F.col("_best")) & (F.col("_at_best") == 1)
-    return (step.filter(F.col("_cars") >= 2)
-            .groupBy("race_year", "constructor_id", "driver_id")
-            .agg(F.count(F.lit(1)).alias("shared_sessions"), F.count(F.when(ahead, 1)).alias("ahead")))
+    return head_to_head(placed, "shared_sessions")

@@ -49,3 +49,16 @@ def test_global_rank_is_range_partitioned(spark):
     got = sorted((r.v, r.r) for r in ranked.collect())
     expected = sorted((v, 1 + sum(1 for x in range(1000) if x % 37 > v)) for v in (i % 37 for i in range(1000)))
     assert got == expected
+
+
+@pytest.mark.parametrize("dataset", ["results", "lap_times"])
+def test_latest_drop_dedup_limits_before_the_shuffle(spark, small_feed_dir, dataset):
+    from pitwall.plans.tables import fact_state
+    plan = plan_of(fact_state(spark, small_feed_dir, dataset))
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_head_to_head_sorts_no_team_group_in_one_task(spark, small_feed_dir):
+    plan = plan_of(reports.teammate_battles(spark, small_feed_dir))
+    windows = [line for line in plan.splitlines() if "+- Window [" in line or line.startswith("Window [")]
+    assert windows and not [w for w in windows if "constructor" in w]
