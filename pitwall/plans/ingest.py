@@ -75,6 +75,11 @@ class LoadError(RuntimeError):
         self.table, self.counts = table, counts
 
 
+def race_bucket(race_id: str, width: int):
+    """The storage bucket of a race: ``race_id div width``."""
+    return F.floor(F.col(race_id) / F.lit(width)).cast("long")
+
+
 def _write_quarantine(bad: DataFrame, store: FeedStore, dataset: str) -> None:
     overwrite_partitions(bad, store.quarantine(dataset), ["file_date"])
 
@@ -113,11 +118,13 @@ def load_fact_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset
     good, bad = split_null_keys(raw, spec.raw_keys)
     _write_quarantine(bad, store, dataset)
     batch = (fact_rows(latest_raw(good, dataset), dataset, data_source, now)
-             .withColumn(BUCKET, F.floor(F.col("race_id") / F.lit(store.bucket_width)).cast("long")))
+             .withColumn(BUCKET, race_bucket("race_id", store.bucket_width)))
     path = store.table(dataset)
     if path_exists(spark, path):
-        # Only the partition labels the drop touches come back to the driver.
-        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+        # Only the partition labels the drop touches come back to the driver; they
+        # come from the raw race ids, which the dedup does not change.
+        labels = good.select(race_bucket("raceId", store.bucket_width).alias(BUCKET)).distinct()
+        touched = [r[0] for r in labels.collect()]
         old = spark.read.schema(batch.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
         merged = upsert_all(old, batch, list(spec.keys))
         overwrite_partitions(merged, path, [BUCKET], cluster=False)
@@ -214,9 +221,9 @@ def _load_table(spark: SparkSession, feed_dir: str, dataset: str) -> DataFrame:
     store = open_store(spark)
     if dataset in FACTS:
         for file_date in drop_dates(spark, feed_dir):
-            load_fact_drop(spark, feed_dir, store, dataset, file_date)
+            load_fact_drop(spark, feed_dir, store, dataset, file_date, counts=False)
     else:
-        load_dimension_drop(spark, feed_dir, store, dataset, last_drop(spark, feed_dir))
+        load_dimension_drop(spark, feed_dir, store, dataset, last_drop(spark, feed_dir), counts=False)
     return read_table(spark, store, dataset)
 
 
