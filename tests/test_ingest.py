@@ -70,3 +70,37 @@ def test_quarantine_holds_null_keys(spark):
     assert bad.count() > 0
     assert bad.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull()
                       & F.col("lap").isNotNull()).count() == 0
+
+
+def _files(root):
+    import os
+    from urllib.parse import urlparse
+    out = {}
+    for folder, _, names in os.walk(urlparse(root).path):
+        for name in names:
+            if name.endswith(".parquet"):
+                path = os.path.join(folder, name)
+                out[path] = os.stat(path).st_mtime_ns
+    return out
+
+
+def test_untouched_buckets_keep_their_files(spark, feed_dir):
+    import os
+
+    dates = drop_dates(spark, feed_dir)
+    store = ingest.FeedStore(ingest.open_store(spark).root, bucket_width=10)
+    for d in dates[:-1]:
+        ingest.load_fact_drop(spark, feed_dir, store, "results", d, counts=False)
+    before = _files(store.table("results"))
+    touched = {r[0] // 10 for r in spark.read.parquet(f"{feed_dir}/raw_results.parquet")
+               .filter(F.col("file_date") == dates[-1]).select("raceId").distinct().collect()
+               if r[0] is not None}
+    ingest.load_fact_drop(spark, feed_dir, store, "results", dates[-1], counts=False)
+    after = _files(store.table("results"))
+
+    def bucket(path):
+        return int(os.path.basename(os.path.dirname(path)).split("=")[1])
+
+    untouched = {p: t for p, t in before.items() if bucket(p) not in touched}
+    assert untouched, "the feed should leave some buckets untouched"
+    assert {p: t for p, t in after.items() if bucket(p) not in touched} == untouched
