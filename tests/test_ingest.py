@@ -104,3 +104,23 @@ def test_untouched_buckets_keep_their_files(spark, feed_dir):
     untouched = {p: t for p, t in before.items() if bucket(p) not in touched}
     assert untouched, "the feed should leave some buckets untouched"
     assert {p: t for p, t in after.items() if bucket(p) not in touched} == untouched
+
+
+def test_failed_table_is_reported_and_others_stay_loaded(spark, small_feed_dir):
+    import shutil
+    import tempfile
+    from pathlib import Path
+
+    feed = Path(tempfile.mkdtemp(prefix="feed-missing-"))
+    for src in Path(small_feed_dir).glob("raw_*.parquet"):
+        if src.name != "raw_qualifying.parquet":
+            shutil.copy(src, feed / src.name)
+    store = ingest.open_store(spark)
+    last = drop_dates(spark, str(feed))[-1]
+    with pytest.raises(ingest.LoadError) as failure:
+        ingest.run_ingest_batch(spark, str(feed), store, last)
+    assert failure.value.table == "qualifying"
+    assert sorted(c[0] for c in failure.value.counts) == sorted(
+        ["circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times"])
+    for name in ("circuits", "results", "lap_times"):
+        assert ingest.read_table(spark, store, name).count() > 0
