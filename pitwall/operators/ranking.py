@@ -44,20 +44,19 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank
 
 
 def kth_best_value(df: DataFrame, value: str, k: int, descending: bool = True):
-    """The k-th best value of a column counting duplicates (None if fewer rows).
+    """The k-th best non-NULL value counting duplicates.
 
-    Spark computes this with a per-partition top-k and merges at most
-    k x partitions rows, so it scales with k, not with the data.
+    With fewer than k rows it is the worst value, since every row then ranks
+    within k; with no rows it is None.  Spark computes it with a per-partition
+    top-k and merges at most k x partitions rows, so it scales with k, not with
+    the data.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     best = df.filter(F.col(value).isNotNull()).select(value).orderBy(order).limit(k)
-    agg = F.min(value) if descending else F.max(value)
-    row = best.agg(agg.alias("edge"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] < k:
-        return None if row is None or row["n"] == 0 else row["edge"]
-    return row["edge"]
+    edge = F.min(value) if descending else F.max(value)
+    return best.agg(edge.alias("edge")).first()["edge"]
 
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, descending: bool = True) -> DataFrame:
