@@ -23,33 +23,36 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     a, b = F.col("a"), F.col("b")
     edges = scratch.save(links.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "edges-0")
-    seen, turn = _state(edges), 0
-    while seen[0]:
+    turn = 0
+    while True:
+        count, loose = _state(edges)
+        if not loose:
+            break
         both = edges.unionByName(edges.select(b.alias("a"), a.alias("b")))
-        stars = _rehang(both, both.filter(b > a), scratch, f"large-{turn}")
-        small = _rehang(stars, stars, scratch, f"small-{turn}", keep_centres=True)
+        stars = _rehang(both, both.filter(b > a), count, scratch, f"large-{turn}")
+        edges = _rehang(stars, stars, 2 * count, scratch, f"small-{turn}", keep_centres=True)
         scratch.drop("edges-0", f"large-{turn}", f"small-{turn - 1}")
         turn += 1
-        edges = small
-        now = _state(edges)
-        if now == seen:
-            break
-        seen = now
     return edges.select(a.alias("node"), b.alias("component"))
 
 
-def _rehang(neighbours: DataFrame, moved: DataFrame, scratch: Scratch, name: str, keep_centres: bool = False) -> DataFrame:
+def _rehang(neighbours: DataFrame, moved: DataFrame, rows: int, scratch: Scratch, name: str,
+            keep_centres: bool = False) -> DataFrame:
     """Link the far end of each moved edge to the smallest neighbour of its near end."""
     least = scratch.save(neighbours.groupBy("a").agg(F.min("b").alias("least"))
-                         .select("a", F.least("a", "least").alias("least")), f"{name}-least")
+                         .select("a", F.least("a", "least").alias("least")), f"{name}-least", rows)
     links = moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     if keep_centres:
         links = links.unionByName(least.select("a", F.col("least").alias("b")))
-    out = scratch.save(links.filter(F.col("a") != F.col("b")).distinct(), name)
+    out = scratch.save(links.filter(F.col("a") != F.col("b")).distinct(), name, rows)
     scratch.drop(f"{name}-least")
     return out
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Row count and order-free checksum: equal for two tables with the same links."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _state(edges: DataFrame) -> tuple[int, int]:
+    """How many links there are, and how many nodes don't hang on exactly one centre yet."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    loose = (F.col("up") > 1) | ((F.col("up") == 1) & (F.col("least") == 0))
+    return tuple(nodes.agg(F.coalesce(F.sum("up"), F.lit(0)), F.count(F.when(loose, 1))).first())

@@ -13,6 +13,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from pitwall.session import checkpoint_root
 
+LEAST_FILES = 8
+ROWS_IN_FILE = 1_000_000
 WORD_SEPARATORS = r"\x20\x09-\x0D"
 
 
@@ -28,9 +30,10 @@ class Scratch:
         self.path = f"{checkpoint_root(spark).rstrip('/')}/pitwall/{label}-{uuid.uuid4().hex[:12]}"
         self._made: set[str] = set()
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def save(self, df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
+        """Store a step and read it back; ``rows``, if known, says how many it may have, so that few rows make few files."""
         path = f"{self.path}/{name}"
-        df.write.parquet(path)
+        (df if rows is None else df.coalesce(LEAST_FILES + rows // ROWS_IN_FILE)).write.parquet(path)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
