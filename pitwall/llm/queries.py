@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import contamination, epsilon_join, language_id, main_text, mixing, sharding, simhash, url_rules
+from pitwall.llm import contamination, epsilon_join, kneser_ney, language_id, line_dedup, main_text, mixing, sharding, simhash, url_rules
 from pitwall.llm.shared import in_fold, word_count
 
 SHARDS = 40
@@ -78,3 +78,18 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector's number of near-duplicates and its group."""
     return epsilon_join.near_duplicates(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), "vec_id", "embedding", least_cosine=0.95)
+
+
+def document_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a bigram model learned from six sevenths of the documents."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    model = kneser_ney.train(docs.filter(~held_out))
+    return kneser_ney.score(docs, model, keep=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, "doc_id", "text")
