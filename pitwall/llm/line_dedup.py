@@ -53,12 +53,11 @@ def remove_repeated_lines(docs: DataFrame, key: str, text: str, threshold: float
     posts = sets.select("id", "size", "parity", F.posexplode("prefix").alias("at", "word"))
     facts = F.struct("id", "size", "parity", "at")
     leaders = scratch.save(posts.groupBy("word").agg(F.min(facts).alias("other"), F.count("*").alias("n")).filter("n > 1"), "leaders")
-    led = posts.join(leaders, "word").filter(_may_match(threshold))
-    settled = scratch.save(_verified(led, sets, texts, threshold, scratch, "led"), "settled")
+    shared = scratch.save(posts.join(leaders, "word"), "shared")
+    settled = scratch.save(_verified(shared.filter(_may_match(threshold)), sets, texts, threshold, scratch, "led"), "settled")
 
-    others = posts.join(leaders.filter("n > 2").select("word"), "word", "left_semi")
-    open_posts = others.join(settled, "id", "left_anti")
-    met = open_posts.join(others.select("word", facts.alias("other")), "word").filter(_may_match(threshold))
+    others = shared.filter("n > 2").drop("other", "n")
+    met = (others.join(settled, "id", "left_anti").join(others.select("word", facts.alias("other")), "word").filter(_may_match(threshold)))
     late = scratch.save(_verified(met, sets, texts, threshold, scratch, "met").unionByName(settled), "late")
 
     firsts = sets.join(late, "id", "left_anti").select(F.col("first.doc").alias("doc"), F.col("first.line").alias("line"))
@@ -156,7 +155,8 @@ def _as_sets(lines: pa.Array, doc: np.ndarray, number: np.ndarray, rarity: np.nd
     rare = rarity[hashes >> np.uint64(WORD_BITS - SKETCH_BITS)].astype(np.uint64)
     ranked = (rare << np.uint64(WORD_BITS) | hashes)[np.asarray(coded.indices)]
     # Line number, rarity and hash in one value: sorting it orders each line's words.
-    ordered = np.unique(owner << np.uint64(WORD_BITS + 5) | ranked)
+    ordered = np.sort(owner << np.uint64(WORD_BITS + 5) | ranked)
+    ordered = ordered[np.diff(ordered, prepend=~ordered[:1]) != 0]
     owner = (ordered >> np.uint64(WORD_BITS + 5)).astype(np.int64)
     hashes = ordered & np.uint64((1 << WORD_BITS) - 1)
     first = np.flatnonzero(np.diff(owner, prepend=-1))
