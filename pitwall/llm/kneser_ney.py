@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.hash_files import HashTable, pack, unpack, write_part
-from pitwall.llm.shared import Scratch, annotate, column
+from pitwall.llm.shared import Scratch, annotate, column, slices
 
 # Neither is a word, as words hold no white space.
 START, END = (xxhash.xxh64_intdigest(mark) for mark in (b"\t", b"\n"))
 MOST_PART_BITS = 12
-SLICE_BYTES = 12_000_000
 SPREAD = 0x9E3779B97F4A7C15
 GATHER = pow(SPREAD, -1, 1 << 64)
 BLOCK = "part int, role int, n long, keys binary, counts binary"
@@ -144,11 +143,7 @@ def _token_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     and for every token the places of itself and of the one before it in that list.
     """
     texts = texts.fill_null("")
-    held = np.cumsum(np.asarray(pc.binary_length(texts), np.int64)) // SLICE_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(held)) + 1), len(texts)]
-    for start, end in zip(edges, edges[1:]):
-        if start == end:
-            continue
+    for start, end in slices(texts):
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts[start:end]))
         words = split.flatten()
         owner = np.repeat(np.arange(end - start), np.asarray(split.value_lengths()))

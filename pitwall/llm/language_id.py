@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.shared import annotate, by_size, column
+from pitwall.llm.shared import annotate, by_size, column, slices
 
 UNDETERMINED = "und"
 SPACE = 32
-PIECE_CHARS = 500_000
+PIECE_CHARS = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,9 +45,9 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", longest:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, np.ndarray] = {}
-        for batch in batches:
-            codes = [code[name] for name in batch["lang"].to_pylist()]
-            for owner, grams in _grams(batch["text"].to_pylist(), longest, buckets, letters.value):
+        for piece in (batch.slice(a, b - a) for batch in batches for a, b in slices(batch["text"])):
+            codes = [code[name] for name in piece["lang"].to_pylist()]
+            for owner, grams in _grams(piece["text"].to_pylist(), longest, buckets, letters.value):
                 owner_code = np.take(codes, owner)
                 for k in np.unique(owner_code):
                     found = np.bincount(grams[owner_code == k], minlength=buckets)

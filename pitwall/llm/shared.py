@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -83,6 +85,13 @@ def by_size(texts: Sequence[str], most: int) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def slices(texts: pa.Array, most_bytes: int = 8_000_000) -> Iterator[tuple[int, int]]:
+    """Row ranges with about ``most_bytes`` of text each, to bound what a worker holds at once."""
+    held = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)) // most_bytes
+    edges = [0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), len(texts)]
+    return ((a, b) for a, b in zip(edges, edges[1:]) if a < b)
+
+
 def annotate(docs: DataFrame, text: str, read: Callable[..., dict[str, Sequence]], fields: dict[str, str],
              keep: Sequence[str] | None = None, given: Sequence[str] = ()) -> DataFrame:
     """Add columns computed from a text column in Python, batch by batch.
@@ -100,8 +109,8 @@ def annotate(docs: DataFrame, text: str, read: Callable[..., dict[str, Sequence]
     types = {name: to_arrow_type(schema[name].dataType) for name in fields}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = read(*[values.to_pylist() for values in batch.columns[1:]])
-            yield pa.record_batch([batch["row"], *[pa.array(found[name], types[name]) for name in fields]], names=["row", *fields])
+        for piece in (batch.slice(a, b - a) for batch in batches for a, b in slices(batch["text"])):
+            found = read(*[values.to_pylist() for values in piece.columns[1:]])
+            yield pa.record_batch([piece["row"], *[pa.array(found[name], types[name]) for name in fields]], names=["row", *fields])
 
     return unpacked(rows.mapInArrow(run, schema), keep, {name: F.col(name) for name in fields})
