@@ -48,11 +48,11 @@ def race_start_timestamp(date: Column | str, time: Column | str) -> Column:
 def duration_ms(text: Column | str) -> Column:
     """Milliseconds of a pit-lane duration written ``s.fff`` or ``m:ss.fff``."""
     t = _col(text)
-    seconds_form = (F.regexp_extract(t, SECONDS_FFF, 1).cast("bigint") * 1000
-                    + F.regexp_extract(t, SECONDS_FFF, 2).cast("bigint"))
-    minutes_form = (F.regexp_extract(t, MINUTES_SS_FFF, 1).cast("bigint") * 60000
-                    + F.regexp_extract(t, MINUTES_SS_FFF, 2).cast("bigint") * 1000
-                    + F.regexp_extract(t, MINUTES_SS_FFF, 3).cast("bigint"))
+    seconds_form = (F.regexp_extract(t, SECONDS_FFF, 1).try_cast("bigint") * 1000
+                    + F.regexp_extract(t, SECONDS_FFF, 2).try_cast("bigint"))
+    minutes_form = (F.regexp_extract(t, MINUTES_SS_FFF, 1).try_cast("bigint") * 60000
+                    + F.regexp_extract(t, MINUTES_SS_FFF, 2).try_cast("bigint") * 1000
+                    + F.regexp_extract(t, MINUTES_SS_FFF, 3).try_cast("bigint"))
     return (F.when(t.rlike(SECONDS_FFF), seconds_form)
             .when(t.rlike(MINUTES_SS_FFF), minutes_form))
 

@@ -21,12 +21,24 @@ def _key_match(keys: Sequence[str], left: str = "t", right: str = "s") -> Column
     return cond
 
 
-def upsert_all(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def refuse_repeated_keys(source: DataFrame, keys: Sequence[str]) -> None:
+    """Raise if two source rows share a key; NULL keys match nothing and may repeat."""
+    repeated = source.dropna(subset=list(keys)).groupBy(*keys).count().filter("count > 1").drop("count").first()
+    if repeated is not None:
+        raise ValueError(f"several source rows have the key {repeated.asDict()}")
+
+
+def upsert_all(target: DataFrame, source: DataFrame, keys: Sequence[str], checked: bool = False) -> DataFrame:
     """Replace target rows whose key is in ``source`` and insert the rest.
 
+    Two source rows with one key are an error; ``checked`` says that the caller has
+    already made the keys unique.
+
     One anti join plus a union: both sides shuffle on the key (or the smaller
     one is broadcast when Spark measures it small enough).
     """
+    if not checked:
+        refuse_repeated_keys(source, keys)
     kept = target.join(source.select(*keys), list(keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
@@ -44,8 +56,10 @@ def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
     Expressions refer to the target as ``t.<col>`` and the source as ``s.<col>``.
     A matched row takes ``update[c]`` for the listed columns and keeps the rest;
     an unmatched source row becomes ``insert[c]`` (NULL where absent); an
-    unmatched target row is unchanged.  A source NULL overwrites on update.
+    unmatched target row is unchanged.  A source NULL overwrites on update.  Two
+    source rows with one key are an error.
     """
+    refuse_repeated_keys(source, keys)
     t = target.withColumn("_in_target", F.lit(True)).alias("t")
     s = source.withColumn("_in_source", F.lit(True)).alias("s")
     joined = t.join(s, _key_match(keys), "full_outer")

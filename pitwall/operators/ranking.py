@@ -1,10 +1,8 @@
 """Ranking with SQL ``rank()`` semantics: ties share a rank, the next rank skips.
 
 ``rank_in_group`` is a plain window per group.  A rank over a whole table would
-make Spark move every row into one partition, so ``global_rank`` range-partitions
-the rows instead, ranks inside each partition and adds the number of rows in
-all earlier partitions.  Equal sort keys always fall in the same range
-partition, so ties stay exact.  ``top_k_with_ties`` needs no rank at all: a row
+make Spark move every row into one partition, so ``global_rank`` counts rows per
+value and adds up the counts of all better values.  ``top_k_with_ties`` needs no rank at all: a row
 has rank <= k exactly when its value is at least the k-th best value.
 """
 
@@ -15,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import checkpoint_root
+
 
 def rank_in_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
                   rank_col: str = "rank") -> DataFrame:
@@ -23,24 +23,30 @@ def rank_in_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
     return df.withColumn(rank_col, F.rank().over(w))
 
 
-def global_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank",
+def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True,
                 partitions: int | None = None) -> DataFrame:
-    """``rank()`` over the whole frame without funnelling it through one task."""
+    """``rank()`` by ``value`` over the whole frame, NULL last, without one task holding all rows.
+
+    A row's rank is one more than the number of rows with a better value.  Rows are
+    counted per distinct value first, so ties, however many, are a single row from
+    there on.  The counts are range-partitioned and stored once: both the totals per
+    partition and the totals inside it then refer to the same boundaries.
+    """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by).withColumn("_range_part", F.spark_partition_id())
-    sizes = ranged.groupBy("_range_part").agg(F.count(F.lit(1)).alias("_part_rows"))
+    order = F.col("_value").desc_nulls_last() if descending else F.col("_value").asc_nulls_last()
+    counts = (df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+              .repartitionByRange(n, order).withColumn("_part", F.spark_partition_id()).checkpoint())
     # One row per range partition: a bounded frame, whatever the data size.
-    before = Window.orderBy("_range_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_range_part",
-        F.coalesce(F.sum("_part_rows").over(before), F.lit(0)).alias("_rows_before"),
-    )
-    local = Window.partitionBy("_range_part").orderBy(*order_by)
-    ranked_local = ranged.withColumn("_local_rank", F.rank().over(local))
-    return (ranked_local.join(offsets, "_range_part")
-            .withColumn(rank_col, (F.col("_local_rank") + F.col("_rows_before")).cast("int"))
-            .drop("_range_part", "_local_rank", "_rows_before"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.groupBy("_part").agg(F.sum("_rows").alias("_rows"))
+               .select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    better = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (counts.withColumn("_inside", F.coalesce(F.sum("_rows").over(better), F.lit(0))).join(offsets, "_part")
+             .select("_value", (F.col("_before") + F.col("_inside") + 1).cast("int").alias("_rank")))
+    columns = [F.col(c) for c in df.columns if c != rank_col]
+    return df.join(ranks, df[value].eqNullSafe(ranks["_value"])).select(*columns, F.col("_rank").alias(rank_col))
 
 
 def kth_best_value(df: DataFrame, value: str, k: int, descending: bool = True):

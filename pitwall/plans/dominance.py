@@ -49,7 +49,7 @@ def dominant_teams_rows(calc: DataFrame, first_season: int = 2010, last_season:
 
 def driver_ranking_rows(calc: DataFrame, min_races: int = 50) -> DataFrame:
     qualified = _totals(calc, ["driver_name"]).filter(F.col("total_races") >= min_races)
-    ranked = global_rank(qualified, [F.col("avg_points").desc()], "driver_rank")
+    ranked = global_rank(qualified, "avg_points", "driver_rank")
     return ranked.select("driver_name", "total_races", "driver_rank", "total_points", "avg_points")
 
 
@@ -69,7 +69,7 @@ def top_driver_seasons_rows(calc: DataFrame, k: int = 10, min_races: int = 50) -
 
 def team_season_ranking_rows(calc: DataFrame) -> DataFrame:
     pairs = _totals(calc, ["race_year", "team_name"])
-    ranked = global_rank(pairs, [F.col("avg_points").desc()], "team_rank")
+    ranked = global_rank(pairs, "avg_points", "team_rank")
     return ranked.select("race_year", "team_name", "total_races", "team_rank", "total_points",
                          "avg_points")
 

@@ -5,6 +5,7 @@ rows (repeats removed, lowest row id kept) replace the stored rows with the
 same key, in the race buckets the drop touches only.  Facts are laid out by
 ``race_bucket = race_id div bucket_width`` rather than by race, so a large feed
 gets a bounded number of folders and an update never moves a row between them.
+The newest drop that holds a key supplies its row, whatever the order of loading.
 Rows with a NULL key go to a quarantine table beside each table, laid out by
 drop.  Loading a drop again changes nothing but ``ingestion_date``.
 """
@@ -22,12 +23,14 @@ from pitwall.operators.changes import upsert_all
 from pitwall.plans import parallel
 from pitwall.operators.quality import any_null, split_null_keys
 from pitwall.plans.tables import (DEFAULT_SOURCE, fact_rows, latest_raw, load_dimension)
-from pitwall.schemas import DATASETS, FACTS, LOAD_ORDER
+from pitwall.schemas import DATASETS, FACTS, LOAD_ORDER, with_file_date
 from pitwall.session import new_workspace
 from pitwall.sinks.tables import overwrite_partitions, path_exists, write_path
-from pitwall.sources.feed import drop_dates, last_drop, read_drop, validate_drop_date
+from pitwall.sources.feed import drop_dates, last_drop, latest_drop_of, read_drop, validate_drop_date
 
 BUCKET = "race_bucket"
+# The drop that supplied a stored fact row; a row is only replaced by the same or a newer drop.
+SUPPLIER = "supplied_by"
 DEFAULT_BUCKET_WIDTH = 1000
 
 COUNTS_SCHEMA = T.StructType([
@@ -91,15 +94,23 @@ def _drop_counts(raw: DataFrame, keys) -> tuple[int, int]:
 
 def read_table(spark: SparkSession, store: FeedStore, dataset: str) -> DataFrame:
     """A stored table with its columns in their documented order."""
-    df = spark.read.parquet(store.table(dataset))
-    return df.select(*TABLE_COLUMNS[dataset])
+    reader = spark.read
+    if dataset in FACTS:
+        nothing = spark.createDataFrame([], with_file_date(DATASETS[dataset].raw_schema))
+        reader = reader.schema(fact_rows(nothing, dataset).schema)
+    return reader.parquet(store.table(dataset)).select(*TABLE_COLUMNS[dataset])
 
 
 def load_dimension_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset: str,
                         file_date: str, data_source: str = DEFAULT_SOURCE, now=None,
                         counts: bool = True) -> tuple | None:
-    """Replace a dimension table with drop ``file_date``; returns its counts if asked."""
+    """Replace a dimension table with drop ``file_date``; returns its counts if asked.
+
+    A drop that brings no rows of the dimension leaves the stored table as it is.
+    """
     raw = read_drop(spark, feed_dir, dataset, file_date)
+    if raw.isEmpty() and path_exists(spark, store.table(dataset)):
+        return (dataset, 0, 0, spark.read.parquet(store.table(dataset)).count()) if counts else None
     table, bad = load_dimension(raw, dataset, file_date, data_source, now)
     _write_quarantine(bad, store, dataset)
     write_path(table, store.table(dataset), "overwrite", ["race_year"] if dataset == "races" else [])
@@ -118,22 +129,24 @@ def load_fact_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset
     good, bad = split_null_keys(raw, spec.raw_keys)
     _write_quarantine(bad, store, dataset)
     batch = (fact_rows(latest_raw(good, dataset), dataset, data_source, now)
+             .withColumn(SUPPLIER, F.lit(file_date))
              .withColumn(BUCKET, race_bucket("race_id", store.bucket_width)))
     path = store.table(dataset)
-    if path_exists(spark, path):
+    if path_exists(spark, path, batch.schema):
         # Only the partition labels the drop touches come back to the driver; they
         # come from the raw race ids, which the dedup does not change.
         labels = good.select(race_bucket("raceId", store.bucket_width).alias(BUCKET)).distinct()
         touched = [r[0] for r in labels.collect()]
         old = spark.read.schema(batch.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
-        merged = upsert_all(old, batch, list(spec.keys))
-        overwrite_partitions(merged, path, [BUCKET], cluster=False)
+        newer = old.filter(F.col(SUPPLIER) > F.lit(file_date)).select(*spec.keys)
+        merged = upsert_all(old, batch.join(newer, list(spec.keys), "left_anti"), list(spec.keys), checked=True)
+        overwrite_partitions(merged, path, [BUCKET])
     else:
-        write_path(batch, path, "errorifexists", [BUCKET], cluster=False)
+        overwrite_partitions(batch, path, [BUCKET])
     if not counts:
         return None
     read, quarantined = _drop_counts(raw, spec.raw_keys)
-    return dataset, read, quarantined, spark.read.parquet(path).count()
+    return dataset, read, quarantined, spark.read.schema(batch.schema).parquet(path).count()
 
 
 def load_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset: str, file_date: str,
@@ -223,7 +236,8 @@ def _load_table(spark: SparkSession, feed_dir: str, dataset: str) -> DataFrame:
         for file_date in drop_dates(spark, feed_dir):
             load_fact_drop(spark, feed_dir, store, dataset, file_date, counts=False)
     else:
-        load_dimension_drop(spark, feed_dir, store, dataset, last_drop(spark, feed_dir), counts=False)
+        load_dimension_drop(spark, feed_dir, store, dataset, latest_drop_of(spark, feed_dir, dataset) or last_drop(spark, feed_dir),
+                            counts=False)
     return read_table(spark, store, dataset)
 
 

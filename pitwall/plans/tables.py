@@ -23,7 +23,7 @@ from pitwall.functions import full_name, race_start_timestamp
 from pitwall.operators.dedupe import dedupe_by_key, latest_per_key
 from pitwall.operators.quality import split_null_keys
 from pitwall.schemas import DATASETS, Dataset
-from pitwall.sources.feed import last_drop, read_drop, read_up_to
+from pitwall.sources.feed import last_drop, latest_drop_of, read_drop, read_up_to
 
 DEFAULT_SOURCE = "feed"
 
@@ -96,8 +96,11 @@ def load_dimension(raw_drop: DataFrame, dataset: str, file_date: str,
 
 def dimension_state(spark: SparkSession, feed_dir: str, dataset: str, file_date: str | None = None,
                     data_source: str = DEFAULT_SOURCE, now=None) -> DataFrame:
-    """A dimension as loaded from drop ``file_date`` (the latest drop when None)."""
-    file_date = file_date or last_drop(spark, feed_dir)
+    """A dimension as it stands after drop ``file_date`` (the latest drop when None).
+
+    A drop without rows of the dimension leaves it as the drop before did.
+    """
+    file_date = latest_drop_of(spark, feed_dir, dataset, file_date) or file_date or last_drop(spark, feed_dir)
     table, _ = load_dimension(read_drop(spark, feed_dir, dataset, file_date), dataset,
                               file_date, data_source, now)
     return table

@@ -80,17 +80,11 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows grouped by their output partition before a partitioned write.
 
     Without this every task writes a file into every partition it holds rows
-    for (tasks x partitions small files).  Hashing on the partition columns
-    into ``spark.sql.shuffle.partitions`` tasks puts each output partition in
-    one task while the tasks write in parallel; the partition count is fixed
-    so that adaptive execution does not fold all writers into one task.
-    Output partitions are bounded by design (a season, a bucket of races), so
-    one task per partition value stays small at any table size.
+    for (tasks x partitions small files).  Adaptive execution sizes the groups
+    as the data turns out: a large partition is split over several tasks, and
+    small ones share a task.
     """
-    if not partition_by:
-        return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *[F.col(c) for c in partition_by])
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],

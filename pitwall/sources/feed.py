@@ -14,7 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.schemas import DATASETS, DIMENSIONS, with_file_date
+from pitwall.schemas import DATASETS, with_file_date
+from pitwall.sinks.tables import path_exists
 
 _DROP_DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
 
@@ -55,12 +56,15 @@ def read_up_to(spark: SparkSession, feed_dir: str, dataset: str, file_date: str
 def drop_dates(spark: SparkSession, feed_dir: str) -> list[str]:
     """The distinct drop dates of the feed, ascending.
 
-    Every drop repeats the dimensions in full, so the small dimension tables
-    name every drop; the large fact tables are not scanned.  Only the
+    A drop counts if any of the eight tables has rows of it.  Only the
     ``file_date`` column is read, and the distinct values - a handful of labels -
-    are the one thing brought back to the driver.
+    are the one thing brought back to the driver.  A table missing from the feed
+    names no drops; loading it reports the fault.
     """
-    frames = [read_raw(spark, feed_dir, name).select("file_date") for name in DIMENSIONS]
+    present = [name for name in DATASETS if path_exists(spark, raw_path(feed_dir, name))]
+    if not present:
+        raise ValueError(f"no feed tables found under {feed_dir}")
+    frames = [read_raw(spark, feed_dir, name).select("file_date") for name in present]
     union = frames[0]
     for frame in frames[1:]:
         union = union.unionByName(frame)
@@ -68,6 +72,11 @@ def drop_dates(spark: SparkSession, feed_dir: str) -> list[str]:
     return sorted(validate_drop_date(r.file_date) for r in rows)
 
 
+def latest_drop_of(spark: SparkSession, feed_dir: str, dataset: str, up_to: str | None = None) -> str | None:
+    """The latest drop, up to a date, that brought rows of ``dataset``."""
+    return read_up_to(spark, feed_dir, dataset, up_to).agg(F.max("file_date")).first()[0]
+
+
 def last_drop(spark: SparkSession, feed_dir: str) -> str:
     dates = drop_dates(spark, feed_dir)
     if not dates:

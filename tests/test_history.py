@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.operators.changes import delete_where, insert_missing, update_where, upsert_all
+from pitwall.operators.changes import delete_where, insert_missing, update_where, upsert_all, upsert_columns
 from pitwall.operators.history import (as_of_timestamp, as_of_version, history_expire,
                                        history_record, history_start, history_summary)
 from pitwall.plans import driver_history
@@ -144,3 +144,12 @@ def test_history_reads_match_sql(spark, name):
     from tests.compare import assert_same_rows
     feed_dir = str(data_root() / "odd")
     assert_same_rows(getattr(driver_history, name)(spark, feed_dir), query_sql(name), feed_dir)
+
+
+def test_merges_refuse_two_source_rows_with_one_key(spark):
+    target = spark.createDataFrame([(1, "a")], "k int, v string")
+    twice = spark.createDataFrame([(2, "x"), (2, "y")], "k int, v string")
+    with pytest.raises(ValueError, match="several source rows"):
+        upsert_all(target, twice, ["k"])
+    with pytest.raises(ValueError, match="several source rows"):
+        upsert_columns(target, twice, ["k"], {}, {"k": F.col("s.k")})

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitwall.plans import ingest
 from pitwall.plans.sql_text import query_sql
 from pitwall.plans.tables import fact_state
+from pitwall.schemas import DATASETS
 from pitwall.sources.feed import drop_dates
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_root
@@ -124,3 +125,38 @@ def test_failed_table_is_reported_and_others_stay_loaded(spark, small_feed_dir):
         ["circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times"])
     for name in ("circuits", "results", "lap_times"):
         assert ingest.read_table(spark, store, name).count() > 0
+
+
+def _redated(spark, feed_dir, out, dataset, old, new):
+    """A copy of the feed in which one table's rows of drop ``old`` are dated ``new``."""
+    for spec in DATASETS.values():
+        raw = spark.read.parquet(f"{feed_dir}/{spec.raw_table}.parquet")
+        if spec is DATASETS[dataset]:
+            raw = raw.withColumn("file_date", F.when(F.col("file_date") == old, new).otherwise(F.col("file_date")))
+        raw.write.parquet(f"{out}/{spec.raw_table}.parquet")
+    return str(out)
+
+
+def test_a_drop_found_only_in_a_fact_table_is_loaded(spark, small_feed_dir, tmp_path):
+    feed = _redated(spark, small_feed_dir, tmp_path, "results", "2021-03-28", "2021-04-04")
+    assert "2021-04-04" in drop_dates(spark, feed)
+    loaded = ingest.ingest_results(spark, feed).drop("ingestion_date")
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, fact_state(spark, feed, "results").select(*loaded.columns).collect()))
+    assert ingest.load_all_drops(spark, feed).count() == 8 * len(drop_dates(spark, feed))
+
+
+def test_reloading_an_old_drop_last_changes_nothing(spark, small_feed_dir):
+    store = ingest.open_store(spark)
+    dates = drop_dates(spark, small_feed_dir)
+    for date in [*dates, dates[0]]:
+        ingest.load_fact_drop(spark, small_feed_dir, store, "results", date, counts=False)
+    stored = ingest.read_table(spark, store, "results").drop("ingestion_date")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, fact_state(spark, small_feed_dir, "results").select(*stored.columns).collect()))
+
+
+def test_loading_continues_after_a_first_write_that_stored_nothing(spark, small_feed_dir, tmp_path):
+    store = ingest.open_store(spark, str(tmp_path))
+    (tmp_path / "tables" / "results" / "_temporary").mkdir(parents=True)
+    counts = ingest.load_fact_drop(spark, small_feed_dir, store, "results", "1999-01-01")
+    assert counts == ("results", 0, 0, 0) and ingest.read_table(spark, store, "results").count() == 0
+    assert ingest.load_fact_drop(spark, small_feed_dir, store, "results", drop_dates(spark, small_feed_dir)[0])[3] > 0

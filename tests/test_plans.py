@@ -41,14 +41,14 @@ def test_results_scan_reads_only_used_columns(spark, small_feed_dir):
     assert "fastestLapTime" not in cols and "statusId" not in cols
 
 
-def test_global_rank_is_range_partitioned(spark):
-    df = spark.range(1000).select((F.col("id") % 37).alias("v"))
-    ranked = global_rank(df, [F.col("v").desc()], "r", partitions=4)
-    plan = plan_of(ranked)
-    assert "rangepartitioning" in plan.lower()
-    got = sorted((r.v, r.r) for r in ranked.collect())
-    expected = sorted((v, 1 + sum(1 for x in range(1000) if x % 37 > v)) for v in (i % 37 for i in range(1000)))
-    assert got == expected
+@pytest.mark.parametrize("partitions", [8, 64])
+def test_global_rank_equals_a_window_over_the_whole_table(spark, partitions):
+    value = F.when(F.col("id") % 1001 != 0, F.pmod(F.hash("id"), F.lit(20_000)) * 0.25)
+    df = spark.range(60_000).select("id", F.when(F.col("id") % 5 == 0, 7.0).otherwise(value).alias("v"), F.lit("x").alias("unused"))
+    ranked = global_rank(df, "v", "r", partitions=partitions).select("id", "r")
+    df.createOrReplaceTempView("to_rank")
+    expected = spark.sql("SELECT id, rank() OVER (ORDER BY v DESC NULLS LAST) AS r FROM to_rank")
+    assert ranked.count() == 60_000 and ranked.exceptAll(expected).isEmpty()
 
 
 @pytest.mark.parametrize("dataset", ["results", "lap_times"])
