@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 RAW_TABLES = ("raw_circuits", "raw_races", "raw_constructors", "raw_drivers", "raw_results",
-              "raw_lap_times", "raw_pit_stops", "raw_qualifying")
+              "raw_lap_times", "raw_pit_stops", "raw_qualifying", "raw_status")
 OPEN_COLUMNS = {"ingestion_date", "created_date", "updated_date"}
 
 
