@@ -2,11 +2,11 @@
 
     python -m pitwall load-all  --feed DIR --store DIR
     python -m pitwall load-drop --feed DIR --store DIR --drop 2021-04-18
-    python -m pitwall refresh   --feed DIR --store DIR
+    python -m pitwall refresh   --feed DIR --store DIR --database racing
     python -m pitwall show JOB  --feed DIR [--rows 20]
 
 Under ``spark-submit`` the cluster's master and sizes are kept; ``--master``
-picks one for a local run.
+picks one for a local run.  ``--database`` makes the stored tables readable by name.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pitwall.plans import audits, circuits, dominance, driver_history, ingest, marts, refresh, reports
+from pitwall.plans import audits, catalog, circuits, dominance, driver_form, driver_history, ingest, marts, refresh, reports
 from pitwall.session import build_session
 
 # Reports that ``show`` can print: every read-only job taking (spark, feed_dir).
@@ -31,6 +31,7 @@ REPORTS = {
                    "qualifying_teammate_battles", "points_gap_to_champion", "pit_stop_duration_check",
                    "race_start_time_audit", "driver_name_conflicts", "results_rows_per_race",
                    "approx_drivers_per_season", "approx_median_lap_per_circuit")),
+        (driver_form, ("stint_pace", "driver_duel_rating", "podium_forecast")),
         (audits, ("validate_raw_drop", "dimension_changes_between_drops")),
         (circuits, ("circuit_races_full", "circuits_without_races")),
         (driver_history, ("drivers_history", "drivers_history_summary")),
@@ -45,8 +46,9 @@ def parse(argv: list[str]) -> argparse.Namespace:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("load-all", "load-drop", "refresh"):
         cmd = sub.add_parser(name)
-        cmd.add_argument("--feed", required=True, help="folder holding the raw_*.parquet tables")
+        cmd.add_argument("--feed", required=True, help="folder of raw_*.parquet tables or of the feed's CSV and JSON files")
         cmd.add_argument("--store", required=True, help="shared folder for the stored tables")
+        cmd.add_argument("--database", help="existing catalog database in which to publish the tables as views")
         if name == "load-drop":
             cmd.add_argument("--drop", required=True, help="drop date, yyyy-MM-dd")
     show = sub.add_parser("show")
@@ -66,9 +68,13 @@ def main(argv: list[str] | None = None) -> int:
         spark.createDataFrame(counts, ingest.COUNTS_SCHEMA).show(20, False)
     elif args.command == "refresh":
         _, stored = refresh.run_all(spark, args.feed, args.store)
+        if args.database:
+            catalog.publish_report_tables(spark, stored, args.database)
         refresh.read_mart(spark, stored, "driver_standings").orderBy("race_year", "rank").show(20, False)
     else:
         REPORTS[args.job](spark, args.feed).show(args.rows, False)
+    if args.command.startswith("load") and args.database:
+        catalog.publish_feed_tables(spark, ingest.open_store(spark, args.store), args.database)
     return 0
 
 

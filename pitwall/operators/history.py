@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,3 +189,43 @@ def history_expire(history: History, cutoff_ts: dt.datetime) -> History:
     kept = history.rows.filter(F.col("valid_to_ts").isNull() | (F.col("valid_to_ts") > t))
     horizon = cutoff_ts if history.horizon_ts is None else max(history.horizon_ts, cutoff_ts)
     return replace(history, rows=kept, horizon_ts=horizon)
+
+
+def store_history(history: History, path: str) -> None:
+    """Write a history to a new folder: its rows, then its version log with keys and retention horizon.
+
+    The log comes last, so a write that stopped early can't be opened.
+    """
+    history.rows.write.mode("errorifexists").parquet(f"{path}/rows")
+    entries = [(v, ts, history.horizon_ts, list(history.keys)) for v, ts in history.versions]
+    (history.rows.sparkSession.createDataFrame(entries, "version int, ts timestamp, horizon_ts timestamp, keys array<string>")
+     .coalesce(1).write.mode("errorifexists").parquet(f"{path}/versions"))
+
+
+def open_history(spark: SparkSession, path: str) -> History:
+    """A stored history as it was written; only its version log comes to the driver."""
+    # As numbers, since Python would get timestamps in its own zone's time.
+    moment = [F.unix_micros(c).alias(c) for c in ("ts", "horizon_ts")]
+    log = spark.read.parquet(f"{path}/versions").select("version", "keys", *moment).orderBy("version").collect()
+    stamp = lambda micros: None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    return History(spark.read.parquet(f"{path}/rows"), tuple(log[0]["keys"]),
+                   tuple((r["version"], stamp(r["ts"])) for r in log), stamp(log[0]["horizon_ts"]))
+
+
+def version_overview(history: History) -> DataFrame:
+    """Per logged version: whether it can still be read, its rows, and how many of those were superseded since.
+
+    Both counts add up what every version opened and closed, so no version is rebuilt.
+    """
+    opened = history.rows.select(F.col("valid_from_version").alias("version"), F.lit(1).alias("present"), F.col("valid_to_version").isNull().cast("int").alias("lasting"))
+    closed = history.rows.filter("valid_to_version is not null").select(F.col("valid_to_version").alias("version"), F.lit(-1).alias("present"), F.lit(0).alias("lasting"))
+    changes = opened.unionByName(closed).groupBy("version").agg(F.sum("present").alias("present"), F.sum("lasting").alias("lasting"))
+    present, lasting = {}, {}
+    for r in changes.collect():
+        present[r["version"]], lasting[r["version"]] = r["present"], r["lasting"]
+    out = []
+    for version, ts in history.versions:
+        readable = history.horizon_ts is None or ts >= history.horizon_ts
+        rows, current = (sum(n for v, n in counts.items() if v <= version) for counts in (present, lasting))
+        out.append((version, ts, readable, rows if readable else None, rows - current if readable else None))
+    return history.rows.sparkSession.createDataFrame(out, "version int, ts timestamp, readable boolean, rows bigint, superseded bigint")

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from pitwall.operators.changes import delete_where, insert_missing, upsert_columns
 from pitwall.operators.history import (History, as_of_timestamp, as_of_version, history_expire,
-                                       history_record, history_start, history_summary)
+                                       history_record, history_start, history_summary, open_history,
+                                       store_history, version_overview)
 from pitwall.plans.tables import dimension_state
 from pitwall.session import new_workspace
 from pitwall.sources.feed import drop_dates, read_drop
@@ -189,3 +190,10 @@ def expired_drivers_history(spark: SparkSession, feed_dir: str,
 def drivers_history_expire(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The drivers history after expiring states superseded by 2021-03-28 00:00 UTC."""
     return expired_drivers_history(spark, feed_dir).rows
+
+
+def drivers_history_reopened(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The versions of the expired drivers history, as another session finds them in storage."""
+    path = new_workspace(spark, "history").table_path("drivers_history_stored")
+    store_history(expired_drivers_history(spark, feed_dir), path)
+    return version_overview(open_history(spark.newSession(), path)).withColumnRenamed("rows", "drivers")

@@ -12,19 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pitwall.schemas import DATASETS, LOAD_ORDER
-
-# File format and reader options of each dataset as the feed delivers it.
-FEED_FORMATS = {
-    "circuits": ("csv", {"header": "true"}),
-    "races": ("csv", {"header": "true"}),
-    "constructors": ("json", {}),
-    "drivers": ("json", {}),
-    "results": ("json", {}),
-    "pit_stops": ("json", {"multiLine": "true"}),
-    "lap_times": ("csv", {"header": "false"}),
-    "qualifying": ("json", {"multiLine": "true"}),
-}
-
+from pitwall.sources.files import FEED_FORMATS
 
 def ddl(schema: T.StructType) -> str:
     """Column list of a CREATE TABLE statement for ``schema``."""

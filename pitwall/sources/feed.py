@@ -1,8 +1,9 @@
 """Read the raw racing feed.
 
 The feed is a folder holding one Parquet table per dataset
-(``raw_circuits.parquet`` ... ``raw_qualifying.parquet``); each row carries the
-``file_date`` of the drop it came in.  Readers apply the fixed feed schema, so
+(``raw_circuits.parquet`` ... ``raw_qualifying.parquet``) or, where there is none, the
+dataset's CSV or JSON files with one folder per drop (``circuits/file_date=2021-03-21/``).
+Each row carries the ``file_date`` of the drop it came in.  Readers apply the fixed feed schema, so
 a drifting file fails loudly instead of changing types downstream.
 """
 
@@ -13,10 +14,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pitwall.schemas import DATASETS, with_file_date
+from pitwall.schemas import DATASETS, FILE_DATE, with_file_date
 from pitwall.sinks.tables import path_exists
+from pitwall.sources.files import read_feed_files
 
+FILE_DATE_ONLY = T.StructType([FILE_DATE])
 _DROP_DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
@@ -34,8 +38,10 @@ def raw_path(feed_dir: str, dataset: str) -> str:
 
 def read_raw(spark: SparkSession, feed_dir: str, dataset: str) -> DataFrame:
     """All drops of one raw dataset under its fixed schema."""
-    spec = DATASETS[dataset]
-    return spark.read.schema(with_file_date(spec.raw_schema)).parquet(raw_path(feed_dir, dataset))
+    schema, path = with_file_date(DATASETS[dataset].raw_schema), raw_path(feed_dir, dataset)
+    if not path_exists(spark, path, schema) and path_exists(spark, f"{feed_dir.rstrip('/')}/{dataset}", schema):
+        return read_feed_files(spark, feed_dir, dataset, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_drop(spark: SparkSession, feed_dir: str, dataset: str, file_date: str) -> DataFrame:
@@ -61,7 +67,7 @@ def drop_dates(spark: SparkSession, feed_dir: str) -> list[str]:
     are the one thing brought back to the driver.  A table missing from the feed
     names no drops; loading it reports the fault.
     """
-    present = [name for name in DATASETS if path_exists(spark, raw_path(feed_dir, name))]
+    present = [name for name in DATASETS if path_exists(spark, raw_path(feed_dir, name)) or path_exists(spark, f"{feed_dir.rstrip('/')}/{name}", FILE_DATE_ONLY)]
     if not present:
         raise ValueError(f"no feed tables found under {feed_dir}")
     frames = [read_raw(spark, feed_dir, name).select("file_date") for name in present]

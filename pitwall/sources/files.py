@@ -13,6 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# File format and reader options of each dataset as the feed delivers it.  Names may
+# hold quotes (doubled) and line breaks; lap times are numbers, so their files can be split.
+NAMES_CSV = {"header": "true", "multiLine": "true", "escape": '"'}
+FEED_FORMATS = {
+    "circuits": ("csv", NAMES_CSV),
+    "races": ("csv", NAMES_CSV),
+    "constructors": ("json", {}),
+    "drivers": ("json", {}),
+    "results": ("json", {}),
+    "pit_stops": ("json", {"multiLine": "true"}),
+    "lap_times": ("csv", {"header": "false"}),
+    "qualifying": ("json", {"multiLine": "true"}),
+}
+
+
+def read_feed_files(spark: SparkSession, root: str, dataset: str, schema: T.StructType) -> DataFrame:
+    """All drops of a dataset from the feed's own files, ``<root>/<dataset>/file_date=<drop>/``."""
+    kind, options = FEED_FORMATS[dataset]
+    return spark.read.format(kind).options(**options).schema(schema).load(f"{root.rstrip('/')}/{dataset}")
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
              null_value: str | None = None) -> DataFrame:

@@ -11,7 +11,8 @@ def test_show_prints_a_report(spark, small_feed_dir, capsys):
 
 def test_load_drop_prints_counts(spark, small_feed_dir, capsys, tmp_path):
     assert main(["load-drop", "--feed", small_feed_dir, "--store", str(tmp_path / "store"),
-                 "--drop", "2021-03-21"]) == 0
+                 "--drop", "2021-03-21", "--database", "default"]) == 0
+    assert spark.table("default.results").count() > 0
     out = capsys.readouterr().out
     assert "rows_in_table" in out and "lap_times" in out
 

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from pitwall.operators.changes import delete_where, insert_missing, update_where, upsert_all, upsert_columns
 from pitwall.operators.history import (as_of_timestamp, as_of_version, history_expire,
-                                       history_record, history_start, history_summary)
+                                       history_record, history_start, history_summary, open_history,
+                                       store_history, version_overview)
 from pitwall.plans import driver_history
 from tests.compare import duckdb_rows
 from tests.conftest import data_root
@@ -153,3 +154,25 @@ def test_merges_refuse_two_source_rows_with_one_key(spark):
         upsert_all(target, twice, ["k"])
     with pytest.raises(ValueError, match="several source rows"):
         upsert_columns(target, twice, ["k"], {}, {"k": F.col("s.k")})
+
+
+def test_stored_history_opens_in_another_session(spark, tmp_path):
+    s0 = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], SCHEMA)
+    s1 = spark.createDataFrame([(1, "A"), (2, "b")], SCHEMA)
+    s2 = spark.createDataFrame([(1, "A"), (2, "B"), (4, "d")], SCHEMA)
+    h = history_record(history_record(history_start(s0, ["k"], day(1)), s1, 1, day(2)), s2, 2, day(3))
+    store_history(history_expire(h, day(2)), str(tmp_path / "history"))
+    opened = open_history(spark.newSession(), str(tmp_path / "history"))
+    assert as_set(as_of_version(opened, 1)) == as_set(s1)
+    assert (opened.keys, opened.versions, opened.horizon_ts) == (("k",), h.versions, day(2))
+    for refused in (lambda: as_of_version(opened, 0), lambda: as_of_timestamp(opened, day(1))):
+        with pytest.raises(ValueError, match="retention horizon"):
+            refused()
+    assert [tuple(r)[2:] for r in version_overview(opened).orderBy("version").collect()] == [(False, None, None), (True, 2, 1), (True, 3, 0)]
+
+
+def test_reopened_drivers_history(spark, small_feed_dir):
+    states = _drivers_by_drop(small_feed_dir)
+    got = [tuple(r) for r in driver_history.drivers_history_reopened(spark, small_feed_dir).orderBy("version").drop("ts").collect()]
+    changed = sum(states[2].get(k) != v for k, v in states[1].items())
+    assert got == [(0, False, None, None), (1, True, len(states[1]), changed), (2, True, len(states[2]), 0)]
