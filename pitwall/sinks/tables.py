@@ -25,6 +25,12 @@ def path_exists(spark: SparkSession, path: str, schema: T.StructType | None = No
         return False
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate files; only for folders the calling run made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a catalog table's rows, schema and layout."""
     writer = clustered(df, partition_by).write.mode("overwrite").format("parquet")
