@@ -49,19 +49,24 @@ def remove_repeated_lines(docs: DataFrame, key: str, text: str, threshold: float
     sets = (lines.groupBy("words", "size").agg(F.min(place).alias("first"), F.min_by(F.struct("parity", "prefix"), place).alias("rest"))
             .select("words", "size", "first", "rest.*"))
     sets = scratch.save(sets.repartitionByRange("first").sortWithinPartitions("first").withColumn("id", F.monotonically_increasing_id()), "sets")
+    scratch.drop("lines")
 
     posts = sets.select("id", "size", "parity", F.posexplode("prefix").alias("at", "word"))
     facts = F.struct("id", "size", "parity", "at")
     leaders = scratch.save(posts.groupBy("word").agg(F.min(facts).alias("other"), F.count("*").alias("n")).filter("n > 1"), "leaders")
     shared = scratch.save(posts.join(leaders, "word"), "shared")
+    scratch.drop("leaders")
     settled = scratch.save(_verified(shared.filter(_may_match(threshold)), sets, texts, threshold, scratch, "led"), "settled")
+    scratch.drop("led-pairs", "led-words")
 
     others = shared.filter("n > 2").drop("other", "n")
     met = (others.join(settled, "id", "left_anti").join(others.select("word", facts.alias("other")), "word").filter(_may_match(threshold)))
     late = scratch.save(_verified(met, sets, texts, threshold, scratch, "met").unionByName(settled), "late")
+    scratch.drop("shared", "met-pairs", "met-words", "settled")
 
     firsts = sets.join(late, "id", "left_anti").select(F.col("first.doc").alias("doc"), F.col("first.line").alias("line"))
     kept = scratch.save(firsts.groupBy("doc").agg(F.collect_set("line").alias("kept")), "kept")
+    scratch.drop("sets", "late")
     rows = docs.select(packed(docs), column(key).cast("long").alias("doc"), F.split(column(text).cast("string"), "\n", -1).alias("lines"))
     judged = rows.join(kept.withColumnRenamed("doc", "of"), F.col("doc") == F.col("of"), "left").withColumn("kept", F.coalesce("kept", F.array().cast("array<int>")))
     marked = judged.withColumn("left", F.filter("lines", lambda line, i: F.array_contains("kept", i) | ~line.rlike(r"[^\x20\x09-\x0D]")))
