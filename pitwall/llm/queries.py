@@ -9,6 +9,7 @@ from pitwall.llm import contamination, epsilon_join, kneser_ney, language_id, li
 from pitwall.llm.shared import in_fold, word_count
 
 SHARDS = 40
+LONGEST_NGRAM = 3
 HOUSE_RULES = [
     ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
     ("block", "net", "/es/"), ("block", "net", "/fr/"),
@@ -81,10 +82,10 @@ def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log10 probability under a bigram model learned from six sevenths of the documents."""
+    """Each document's log10 probability under a trigram model learned from six sevenths of the documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = in_fold(F.col("doc_id"), 7, 2)
-    model = kneser_ney.train(docs.filter(~held_out))
+    model = kneser_ney.train(docs.filter(~held_out), order=LONGEST_NGRAM)
     return kneser_ney.score(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

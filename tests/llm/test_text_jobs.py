@@ -52,6 +52,35 @@ def test_scores_are_those_of_the_formula(spark):
         assert (scored[i]["n_tokens"], scored[i]["n_known"]) == (len(t), sum(w in words for w in t))
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_longer_contexts_are_scored_by_the_formula(spark, order):
+    rng = np.random.default_rng(3)
+    rows = [" ".join(rng.choice(list("abcdef"), rng.integers(1, 30), p=np.arange(1, 7) / 21)) for _ in range(40)] + [None, "rare", "a b"]
+    asked = [*rows, "unseen a b c", "f e d unseen f e d c"]
+    model = kneser_ney.train(texts(spark, rows), order=order)
+    scored = {r["doc"]: r["score"] for r in kneser_ney.score(texts(spark, asked), model).collect()}
+    framed = [("<s>", *(t or "").split(), "</s>") for t in asked]
+    plain = [Counter(t[i:i + n] for t in framed[:len(rows)] for i in range(len(t) - n + 1)) for n in range(order + 1)]
+    levels = {order: plain[order]}
+    for n in range(order - 1, 0, -1):
+        before = Counter(g[1:] for g in plain[n + 1])
+        levels[n] = Counter({g: before[g] or plain[n][g] for g in plain[n] if g != ("<s>",)})
+    off = {n: [0.0, *kneser_ney.discounts([sum(v == k for v in c.values()) for k in (1, 2, 3, 4)])] for n, c in levels.items()}
+    total, left = Counter(), Counter()
+    for n, counts in levels.items():
+        for gram, count in counts.items():
+            total[gram[:-1]] += count
+            left[gram[:-1]] += off[n][min(count, 3)]
+
+    def chance(gram):
+        shorter = chance(gram[1:]) if len(gram) > 1 else 1 / (len(levels[1]) + 1)
+        count = levels[len(gram)][gram]
+        return (count - off[len(gram)][min(count, 3)] + left[gram[:-1]] * shorter) / total[gram[:-1]] if total[gram[:-1]] else shorter
+
+    for i, t in enumerate(framed):
+        assert scored[i] == pytest.approx(sum(math.log10(chance(t[max(0, at - order + 1):at + 1])) for at in range(1, len(t))))
+
+
 def test_a_model_without_texts_scores_evenly(spark):
     model = kneser_ney.train(texts(spark, []))
     assert kneser_ney.score(texts(spark, ["a b", None]), model).select("n_tokens", "score").collect() == [(3, 0.0), (1, 0.0)]
