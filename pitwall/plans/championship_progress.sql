@@ -1,8 +1,8 @@
--- uses: results_state, last_drop
+-- uses: results_state
 WITH scored AS (
   SELECT ra.year AS race_year, ra.date AS race_date, r.driver_id, sum(coalesce(CAST(r.points AS DOUBLE), 0)) AS points,
          count(*) FILTER (WHERE r.position = 1) AS won
-  FROM results_t r JOIN (SELECT DISTINCT raceId, year, date FROM raw_races WHERE file_date = (SELECT d FROM last_drop)) ra ON ra.raceId = r.race_id
+  FROM results_t r JOIN (SELECT DISTINCT raceId, year, date FROM raw_races WHERE file_date = (SELECT max(file_date) FROM raw_races)) ra ON ra.raceId = r.race_id
   WHERE ra.year IS NOT NULL AND ra.date IS NOT NULL GROUP BY ALL),
 totals AS (
   SELECT d.race_year, d.race_date, s.driver_id, sum(s.points) AS total_points, CAST(sum(s.won) AS BIGINT) AS wins
