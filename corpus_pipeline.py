@@ -36,10 +36,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle_words=3, max_bits=2)
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows are told apart by a number of their own: a document without an id is kept if no
+    other is like it, and so are different texts that share an id.  In a group, documents
+    without an id come last.
+    """
+    scratch = Scratch(spark, "near-duplicates")
+    rows = scratch.save(docs.select(packed(docs, "document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = simhash.near_duplicates(rows.select("row", "document.text"), "row", "text", shingle_words=3, max_bits=2)
+    rank = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
+    kept = groups.join(rows, "row").groupBy("component_id").agg(F.min(rank)["row"].alias("row")).select("row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
