@@ -38,7 +38,11 @@ ARTICLE_WORDS = set("article content main post entry story text body page wrappe
 
 
 def main_text(html: str | None) -> str:
-    """The article's text, one line per block; empty if there is none."""
+    """The article's text, one line per block; empty if there is none.
+
+    Short blocks, such as list items, belong to it if they share its wrapping element or,
+    on a page without one, stand between its first and last long block.
+    """
     blocks = _blocks(html or "")
     if not blocks:
         return ""
@@ -49,7 +53,10 @@ def main_text(html: str | None) -> str:
         shared += 1
     root = chains[0][:shared]
     whole_page = all(name in ("html", "body") for name, _ in root)
-    return "\n".join(text for path, chain, text in blocks if path in chosen or not whole_page and chain[:shared] == root)
+    if whole_page:
+        at = [i for i, (path, _, _) in enumerate(blocks) if path in chosen]
+        return "\n".join(text for _, _, text in blocks[at[0]:at[-1] + 1])
+    return "\n".join(text for path, chain, text in blocks if path in chosen or chain[:shared] == root)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: Sequence[str] | None = None) -> DataFrame:

@@ -114,3 +114,9 @@ def test_article_text_is_all_that_stays(spark):
     frame = spark.createDataFrame([(page,), (None,), ("",), ("plain &lt;text",), ("<a href='cut",)], "html string")
     out = [r["text"] for r in main_text.extract_main_text(frame).collect()]
     assert out == [f"Head & line\n{story}end\nNext one.\nshort\nlist", "", "", "plain <text", ""]
+
+
+def test_a_page_without_a_wrapper_keeps_its_lists_and_tables():
+    long = "A sentence of the article, with commas, goes on for a while. " * 5
+    page = f"<body><nav>Home</nav><p>{long}</p><ul><li>first point<li>second point</ul><div class=ads>Buy</div><table><tr><td>cell</table><p>{long}</p></body>"
+    assert main_text.main_text(page).split("\n") == [long.strip(), "first point", "second point", "cell", long.strip()]
