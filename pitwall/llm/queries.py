@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import contamination, epsilon_join, kneser_ney, language_id, line_dedup, main_text, mixing, sharding, simhash, url_rules
+from pitwall.llm import contamination, epsilon_join, kneser_ney, language_id, lexical_search, line_dedup, main_text, mixing, packing, sharding, simhash, url_rules
 from pitwall.llm.shared import in_fold, word_count
 
 SHARDS = 40
@@ -94,3 +96,20 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
     """Each document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs, "doc_id", "text")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each token of the documents lies in training sequences of at most 1,024 tokens.
+
+    The vocabulary is read from the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    sequences = packing.pack(docs, "text", f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", longest=1024, keep=["doc_id"])
+    return sequences.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best, by the words they share."""
+    index = lexical_search.build_index(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id", "text")
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return lexical_search.search(index, items, "text", k=20).select("item_id", "rank", F.col("key").alias("doc_id"), "score")
