@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,7 +29,7 @@ from pitwall.llm.shared import Scratch, column, packed, slices, unpacked
 
 TERM_CHARS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 TERM = re.compile(TERM_CHARS.encode())
-WIDTH = 1024
+WIDTH = 2048
 IMPACT_STEP = 4000
 DOCS_AT_ONCE = 1024
 TERMS_IN_BLOCK = 200_000
@@ -131,11 +132,13 @@ def rank_block(rows: DataFrame, words: Sequence, k: int) -> DataFrame:
     """Each task's best ``k`` documents for each query of a block, as ``id``, ``key`` and ``score``."""
     ids = sorted({r["id"] for r in words})
     place = {query: at for at, query in enumerate(ids)}
-    terms: list[list[tuple[str, int]]] = [[] for _ in ids]
+    number = {term: at for at, term in enumerate(sorted({r["term"] for r in words}))}
+    vocabulary = pa.array(number, pa.string())
+    terms: list[dict[int, int]] = [{} for _ in ids]
     lookup = np.zeros((WIDTH, len(ids)), np.float32)
     for r in words:
         at, weight = place[r["id"]], r["weight"] * r["asked"]
-        terms[at].append((r["term"], weight))
+        terms[at][number[r["term"]]] = weight
         lookup[zlib.crc32(r["term"].encode()) % WIDTH, at] += weight
 
     schema = StructType().add("id", "long").add(rows.schema["key"]).add("score", "long")
@@ -145,7 +148,7 @@ def rank_block(rows: DataFrame, words: Sequence, k: int) -> DataFrame:
         best: list[list[tuple]] = [[] for _ in ids]
         least = np.ones(len(ids))
         for piece in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, len(b), DOCS_AT_ONCE)):
-            score_piece(piece, terms, lookup, best, least, k)
+            score_piece(piece, terms, vocabulary, lookup, best, least, k)
         found = [(query, key, -score) for query, top in zip(ids, best) for score, _, key in top]
         if found:
             yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*found), out)], schema=out)
@@ -153,23 +156,29 @@ def rank_block(rows: DataFrame, words: Sequence, k: int) -> DataFrame:
     return rows.select("key", "length_part", "terms", "times", "sketch").mapInArrow(read, schema)
 
 
-def score_piece(piece: pa.RecordBatch, terms: list[list[tuple[str, int]]], lookup: np.ndarray, best: list[list[tuple]],
-                least: np.ndarray, k: int) -> None:
+def score_piece(piece: pa.RecordBatch, terms: list[dict[int, int]], vocabulary: pa.Array, lookup: np.ndarray,
+                best: list[list[tuple]], least: np.ndarray, k: int) -> None:
     """Let some documents into the ``best`` of each query; ``least`` is the score they have to reach."""
     sketches = np.frombuffer(b"".join(piece["sketch"].to_pylist()), np.uint8).reshape(-1, WIDTH)
     bounds = sketches.astype(np.float32) @ lookup * np.float32(IMPACT_STEP * ROUNDING)
-    keys, parts, held = piece["key"].to_pylist(), piece["length_part"].to_pylist(), {}
+    keys, held = piece["key"].to_pylist(), {}
+    asked = pc.fill_null(pc.index_in(piece["terms"].flatten(), vocabulary), -1).to_numpy()
+    sizes = pc.list_value_length(piece["terms"]).to_numpy()
+    impacts = impact(piece["times"].flatten().to_numpy(), np.repeat(piece["length_part"].to_numpy(), sizes))[asked >= 0]
+    ends = np.concatenate([[0], np.cumsum(asked >= 0)])[np.concatenate([[0], np.cumsum(sizes)])]
+    asked = asked[asked >= 0]
     for query in np.flatnonzero((bounds >= least).any(axis=0)):
-        top, bound = best[query], bounds[:, query]
+        top, bound, weights = best[query], bounds[:, query], terms[query]
         near = np.flatnonzero(bound >= least[query])
         for doc in near[np.argsort(-bound[near])].tolist():
             if bound[doc] < least[query]:
                 break
             if doc not in held:
-                held[doc] = dict(zip(piece["terms"][doc].as_py(), piece["times"][doc].as_py()))
-            counts = held[doc]
-            score = sum(weight * impact(counts[term], parts[doc]) for term, weight in terms[query] if term in counts)
-            if score > 0:
+                mine = slice(ends[doc], ends[doc + 1])
+                held[doc] = dict(zip(asked[mine].tolist(), impacts[mine].tolist()))
+            adds = held[doc]
+            score = sum([weights[term] * adds[term] for term in weights.keys() & adds.keys()])
+            if score >= least[query]:
                 insort(top, (-score, keys[doc] is None, keys[doc]))
                 del top[k:]
                 if len(top) == k:
