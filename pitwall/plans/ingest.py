@@ -13,6 +13,7 @@ drop.  Loading a drop again changes nothing but ``ingestion_date``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,12 @@ from pyspark.sql import types as T
 
 from pitwall.operators.changes import upsert_all
 from pitwall.plans import parallel
-from pitwall.operators.quality import any_null, split_null_keys
+from pitwall.operators.quality import any_null, replace_quarantine, split_null_keys
 from pitwall.plans.tables import (DEFAULT_SOURCE, fact_rows, latest_raw, load_dimension)
 from pitwall.schemas import DATASETS, FACTS, LOAD_ORDER, with_file_date
 from pitwall.session import new_workspace
-from pitwall.sinks.tables import overwrite_partitions, path_exists, write_path
+from pitwall.sinks.tables import (finish_interrupted_overwrite, overwrite_partitions, path_exists, remove_folder, stored_labels,
+                                  write_path)
 from pitwall.sources.feed import drop_dates, last_drop, latest_drop_of, read_drop, validate_drop_date
 
 BUCKET = "race_bucket"
@@ -83,10 +85,6 @@ def race_bucket(race_id: str, width: int):
     return F.floor(F.col(race_id) / F.lit(width)).cast("long")
 
 
-def _write_quarantine(bad: DataFrame, store: FeedStore, dataset: str) -> None:
-    overwrite_partitions(bad, store.quarantine(dataset), ["file_date"])
-
-
 def _drop_counts(raw: DataFrame, keys) -> tuple[int, int]:
     row = raw.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(any_null(keys), 1)).alias("bad")).first()
     return int(row["n"]), int(row["bad"])
@@ -112,7 +110,7 @@ def load_dimension_drop(spark: SparkSession, feed_dir: str, store: FeedStore, da
     if raw.isEmpty() and path_exists(spark, store.table(dataset)):
         return (dataset, 0, 0, spark.read.parquet(store.table(dataset)).count()) if counts else None
     table, bad = load_dimension(raw, dataset, file_date, data_source, now)
-    _write_quarantine(bad, store, dataset)
+    replace_quarantine(bad, store.quarantine(dataset), "file_date", file_date)
     write_path(table, store.table(dataset), "overwrite", ["race_year"] if dataset == "races" else [])
     if not counts:
         return None
@@ -127,20 +125,21 @@ def load_fact_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset
     spec = DATASETS[dataset]
     raw = read_drop(spark, feed_dir, dataset, file_date)
     good, bad = split_null_keys(raw, spec.raw_keys)
-    _write_quarantine(bad, store, dataset)
+    replace_quarantine(bad, store.quarantine(dataset), "file_date", file_date)
     batch = (fact_rows(latest_raw(good, dataset), dataset, data_source, now)
              .withColumn(SUPPLIER, F.lit(file_date))
              .withColumn(BUCKET, race_bucket("race_id", store.bucket_width)))
     path = store.table(dataset)
+    finish_interrupted_overwrite(spark, path, batch.schema, [BUCKET])
     if path_exists(spark, path, batch.schema):
-        # Only the partition labels the drop touches come back to the driver; they
-        # come from the raw race ids, which the dedup does not change.
-        labels = good.select(race_bucket("raceId", store.bucket_width).alias(BUCKET)).distinct()
-        touched = [r[0] for r in labels.collect()]
-        old = spark.read.schema(batch.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
+        # The buckets come from the raw race ids, which the dedup does not change.
+        work = f"{store.root}/work/{dataset}-{uuid.uuid4().hex[:8]}"
+        touched = stored_labels(good.select(race_bucket("raceId", store.bucket_width).alias(BUCKET)), work)
+        old = spark.read.schema(batch.schema).parquet(path).join(touched, BUCKET, "left_semi")
         newer = old.filter(F.col(SUPPLIER) > F.lit(file_date)).select(*spec.keys)
         merged = upsert_all(old, batch.join(newer, list(spec.keys), "left_anti"), list(spec.keys), checked=True)
         overwrite_partitions(merged, path, [BUCKET])
+        remove_folder(spark, work)
     else:
         overwrite_partitions(batch, path, [BUCKET])
     if not counts:

@@ -93,15 +93,59 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                         cluster: bool = True) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (creating the table if absent).
 
     ``df`` may read the very partitions it replaces: in dynamic mode Spark
     writes into a staging folder under ``path`` and swaps the partitions only
-    when the job commits, after every task has finished reading.  A failed job
-    leaves the old partitions as they were, and a retried task reads the same
-    old files.  (A static overwrite deletes first, so it cannot read ``path``.)
+    when the job commits, after every task has finished reading.  A job that fails
+    before that leaves the old partitions as they were, and a retried task reads the
+    same old files.  The commit itself deletes and renames one partition after the
+    other; ``finish_interrupted_overwrite`` completes one that was stopped.  (A static
+    overwrite deletes first, so it cannot read ``path``.)
     """
-    ((clustered(df, partition_by) if cluster else df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
+
+
+def finish_interrupted_overwrite(spark: SparkSession, path: str, schema: T.StructType | str, partition_by: Sequence[str]) -> None:
+    """Complete partition replacements whose commit was stopped part-way.
+
+    Such a commit has deleted old partitions and not yet moved all new ones into
+    place, but the new ones are still whole in Spark's staging folder under ``path``.
+    They are written to the table again.  Call it before reading a table to change it;
+    a table has one writer at a time.  The staging folder stays, marked as finished.
+    """
+    for copy in complete_copies(spark, path, ".spark-staging-"):
+        overwrite_partitions(spark.read.schema(schema).parquet(copy), path, partition_by)
+        mark_finished(spark, copy)
+
+
+def complete_copies(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Folders under ``path`` that were written to their end and are not marked as finished, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    inside = lambda copy, name: files.exists(spark._jvm.org.apache.hadoop.fs.Path(copy.getPath(), name))
+    found = [copy for copy in files.listStatus(folder) if copy.isDirectory() and copy.getPath().getName().startswith(prefix)
+             and inside(copy, "_SUCCESS") and not inside(copy, "_FINISHED")]
+    return [copy.getPath().toString() for copy in sorted(found, key=lambda copy: (copy.getModificationTime(), copy.getPath().getName()))]
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Note that nothing in ``folder`` is waiting any more."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(folder, "_FINISHED")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark).close()
+
+
+def stored_labels(labels: DataFrame, folder: str) -> DataFrame:
+    """Store a few partition labels and read them back, to prune a table's scan by joining them.
+
+    Spark knows the size of stored rows, so it sends them to the scan and skips the
+    partitions they don't name.  It only does so for rows that a filter has selected,
+    hence the constant.
+    """
+    labels.distinct().withColumn("wanted", F.lit(1)).write.parquet(folder)
+    back = labels.sparkSession.read.schema(T.StructType([*labels.schema, T.StructField("wanted", T.IntegerType())])).parquet(folder)
+    return back.filter(F.col("wanted") == 1).drop("wanted")
