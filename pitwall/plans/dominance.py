@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.ranking import global_rank, top_k_with_ties
 from pitwall.plans.marts import calculated_race_results
+from pitwall.session import checkpoint_root
 
 
 def _totals(calc: DataFrame, group: list[str], *extra) -> DataFrame:
@@ -23,6 +24,18 @@ def _totals(calc: DataFrame, group: list[str], *extra) -> DataFrame:
     )
 
 
+def _summed(totals: DataFrame, group: str) -> DataFrame:
+    """Totals per ``group`` from totals per season; the scores are whole numbers, so the means are exact."""
+    races, points = F.sum("total_races").alias("total_races"), F.sum("total_points").alias("total_points")
+    return totals.groupBy(group).agg(races, points).withColumn("avg_points", F.col("total_points") / F.col("total_races"))
+
+
+def _stored(totals: DataFrame) -> DataFrame:
+    """Small totals, worked out once, for the steps that read them several times."""
+    checkpoint_root(totals.sparkSession)
+    return totals.checkpoint()
+
+
 def dominant_drivers_rows(calc: DataFrame, min_races: int = 50) -> DataFrame:
     wins = F.count(F.when(F.col("position") == 1, 1)).alias("wins")
     return (_totals(calc, ["driver_name"], wins)
@@ -48,36 +61,36 @@ def dominant_teams_rows(calc: DataFrame, first_season: int = 2010, last_season:
 
 
 def driver_ranking_rows(calc: DataFrame, min_races: int = 50) -> DataFrame:
-    qualified = _totals(calc, ["driver_name"]).filter(F.col("total_races") >= min_races)
+    qualified = _stored(_totals(calc, ["driver_name"]).filter(F.col("total_races") >= min_races))
     ranked = global_rank(qualified, "avg_points", "driver_rank")
     return ranked.select("driver_name", "total_races", "driver_rank", "total_points", "avg_points")
 
 
-def _chosen(calc: DataFrame, names: DataFrame, column: str) -> DataFrame:
-    """Rows of ``calc`` whose ``column`` is among ``names`` (NULL matches NULL)."""
+def _chosen(totals: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """Rows of ``totals`` whose ``column`` is among ``names`` (NULL matches NULL)."""
     picked = names.select(F.col(column).alias("_picked")).distinct()
-    return calc.join(picked, calc[column].eqNullSafe(picked["_picked"]), "left_semi")
+    return totals.join(picked, totals[column].eqNullSafe(picked["_picked"]), "left_semi")
 
 
 def top_driver_seasons_rows(calc: DataFrame, k: int = 10, min_races: int = 50) -> DataFrame:
-    qualified = _totals(calc, ["driver_name"]).filter(F.col("total_races") >= min_races)
-    best = top_k_with_ties(qualified, "avg_points", k)
-    seasons = _totals(_chosen(calc, best, "driver_name"), ["race_year", "driver_name"])
+    totals = _stored(_totals(calc, ["race_year", "driver_name"]))
+    best = top_k_with_ties(_summed(totals, "driver_name").filter(F.col("total_races") >= min_races), "avg_points", k)
+    seasons = _chosen(totals, best, "driver_name")
     return (seasons.select("race_year", "driver_name", "total_races", "total_points", "avg_points")
             .orderBy("race_year", F.col("avg_points").desc()))
 
 
 def team_season_ranking_rows(calc: DataFrame) -> DataFrame:
-    pairs = _totals(calc, ["race_year", "team_name"])
+    pairs = _stored(_totals(calc, ["race_year", "team_name"]))
     ranked = global_rank(pairs, "avg_points", "team_rank")
     return ranked.select("race_year", "team_name", "total_races", "team_rank", "total_points",
                          "avg_points")
 
 
 def top_team_seasons_rows(calc: DataFrame, k: int = 10) -> DataFrame:
-    pairs = _totals(calc, ["race_year", "team_name"])
+    pairs = _stored(_totals(calc, ["race_year", "team_name"]))
     best = top_k_with_ties(pairs, "avg_points", k)
-    seasons = _totals(_chosen(calc, best, "team_name"), ["race_year", "team_name"])
+    seasons = _chosen(pairs, best, "team_name")
     return (seasons.select("race_year", "team_name", "total_races", "total_points", "avg_points")
             .orderBy("race_year", F.col("avg_points").desc()))
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import position_points, truncate_to_int
 from pitwall.operators.ranking import rank_in_group
-from pitwall.plans.tables import run_stamp, dimension_state, results_state
-from pitwall.sources.feed import last_drop
+from pitwall.plans.tables import dimension_states, results_state, run_stamp
 
 RACE_RESULTS_COLUMNS = (
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -25,9 +24,7 @@ RACE_RESULTS_COLUMNS = (
 
 def dimensions(spark: SparkSession, feed_dir: str, file_date: str | None = None) -> dict[str, DataFrame]:
     """The four dimension tables as loaded from one drop (the latest when None)."""
-    file_date = file_date or last_drop(spark, feed_dir)
-    return {name: dimension_state(spark, feed_dir, name, file_date)
-            for name in ("circuits", "races", "constructors", "drivers")}
+    return dimension_states(spark, feed_dir, ("circuits", "races", "constructors", "drivers"), file_date)
 
 
 def race_results_joined(results: DataFrame, races: DataFrame, circuits: DataFrame,

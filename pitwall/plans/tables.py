@@ -16,6 +16,8 @@ and costs one shuffle on the key instead of a write per drop.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from pitwall.functions import full_name, race_start_timestamp
 from pitwall.operators.dedupe import dedupe_by_key, latest_per_key
 from pitwall.operators.quality import split_null_keys
 from pitwall.schemas import DATASETS, Dataset
-from pitwall.sources.feed import last_drop, latest_drop_of, read_drop, read_up_to
+from pitwall.sources.feed import last_drop, latest_drop_of, latest_drops_of, read_drop, read_up_to
 
 DEFAULT_SOURCE = "feed"
 
@@ -106,6 +108,13 @@ def dimension_state(spark: SparkSession, feed_dir: str, dataset: str, file_date:
     return table
 
 
+def dimension_states(spark: SparkSession, feed_dir: str, datasets: Sequence[str], file_date: str | None = None) -> dict[str, DataFrame]:
+    """Several dimensions as they stand after a drop; one job finds the drops that supply them."""
+    newest = latest_drops_of(spark, feed_dir, datasets, file_date)
+    return {d: load_dimension(read_drop(spark, feed_dir, d, newest[d]), d, newest[d])[0] if newest[d] else dimension_state(spark, feed_dir, d, file_date)
+            for d in datasets}
+
+
 # --------------------------------------------------------------------- facts
 
 def winner_order(spec: Dataset) -> list[Column]:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +85,12 @@ def latest_drop_of(spark: SparkSession, feed_dir: str, dataset: str, up_to: str
     return read_up_to(spark, feed_dir, dataset, up_to).agg(F.max("file_date")).first()[0]
 
 
+def latest_drops_of(spark: SparkSession, feed_dir: str, datasets: Sequence[str], up_to: str | None = None) -> dict[str, str | None]:
+    """``latest_drop_of`` for several datasets in one job."""
+    newest = [read_up_to(spark, feed_dir, d, up_to).agg(F.max("file_date").alias("newest")).withColumn("dataset", F.lit(d)) for d in datasets]
+    return {r["dataset"]: r["newest"] for r in reduce(DataFrame.unionByName, newest).collect()}
+
+
 def last_drop(spark: SparkSession, feed_dir: str) -> str:
     dates = drop_dates(spark, feed_dir)
     if not dates:

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.operators.ranking import global_rank
+from pitwall.operators.ranking import global_rank, rank_over_ranges
 from pitwall.plans import audits, circuits, dominance, marts, reports
 
 JOBS = [marts.race_results, marts.driver_standings, marts.calculated_race_results,
@@ -51,6 +51,16 @@ def test_global_rank_equals_a_window_over_the_whole_table(spark, partitions):
     assert ranked.count() == 60_000 and ranked.exceptAll(expected).isEmpty()
 
 
+def test_several_tasks_rank_a_group_that_holds_most_rows(spark):
+    season = F.when(F.col("id") % 50 == 0, F.lit(None)).when(F.col("id") % 10 == 0, 2020).otherwise(2021)
+    df = spark.range(40_000).select("id", season.alias("season"), F.when(F.col("id") % 7 != 0, F.pmod(F.hash("id"), F.lit(5000))).alias("points"),
+                                    (F.col("id") % 3).alias("wins"))
+    ranked = rank_over_ranges(df, ["season"], {"points": True, "wins": False}, partitions=16)
+    df.createOrReplaceTempView("to_rank")
+    expected = spark.sql("SELECT *, rank() OVER (PARTITION BY season ORDER BY points DESC NULLS LAST, wins) AS rank FROM to_rank")
+    assert ranked.count() == 40_000 and ranked.exceptAll(expected).isEmpty()
+
+
 @pytest.mark.parametrize("dataset", ["results", "lap_times"])
 def test_latest_drop_dedup_limits_before_the_shuffle(spark, small_feed_dir, dataset):
     from pitwall.plans.tables import fact_state
