@@ -8,7 +8,7 @@ a page.  Article paragraphs have long texts with much punctuation; menus and not
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from html import unescape
 
@@ -47,16 +47,14 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     chosen = _content_paths(blocks)
-    chains = [chain for path, chain, _ in blocks if path in chosen]
-    shared = 0
-    while all(len(c) > shared for c in chains) and len({c[shared] for c in chains}) == 1:
-        shared += 1
-    root = chains[0][:shared]
-    whole_page = all(name in ("html", "body") for name, _ in root)
-    if whole_page:
-        at = [i for i, (path, _, _) in enumerate(blocks) if path in chosen]
+    at = [i for i, (path, _, _) in enumerate(blocks) if path in chosen]
+    first, last = blocks[at[0]][1], blocks[at[-1]][1]
+    root = first
+    while root.parent and not root.opened <= last.opened <= root.closed:
+        root = root.parent
+    if root.whole_page:
         return "\n".join(text for _, _, text in blocks[at[0]:at[-1] + 1])
-    return "\n".join(text for path, chain, text in blocks if path in chosen or chain[:shared] == root)
+    return "\n".join(text for path, element, text in blocks if path in chosen or root.opened <= element.opened <= root.closed)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: Sequence[str] | None = None) -> DataFrame:
@@ -77,43 +75,71 @@ def extract_main_text(pages: DataFrame, html: str = "html", keep: Sequence[str]
     return annotate(pages, html, read, {"text": "string", "n_chars": "long"}, keep)
 
 
-def _content_paths(blocks: list[tuple]) -> set[str]:
+class Element:
+    """An open or closed element that isn't inline, with a link to the one around it.
+
+    ``path`` numbers the names from the root to it.  Elements count up as they open, so
+    those inside one have the numbers from ``opened`` to ``closed``.  What an element
+    takes over from those around it is settled when it opens, so that no step has to
+    walk up a deep page.
+    """
+
+    __slots__ = ("parent", "path", "opened", "closed", "form", "whole_page")
+
+    def __init__(self, parent: Element | None, name: str, path: int, opened: int):
+        self.parent, self.path, self.opened, self.closed = parent, path, opened, opened
+        self.form = self if name == "form" else parent.form if parent else None
+        self.whole_page = name in ("", "html", "body") and (parent is None or parent.whole_page)
+
+
+def _content_paths(blocks: list[tuple]) -> set[int]:
     """Paths whose smoothed and fused ratios reach a part of the page's best."""
-    totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, _, text in blocks:
+    totals: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
+    siblings: dict[int, set[int]] = defaultdict(set)
+    for path, element, text in blocks:
         total = totals[path]
         total[0] += 1
         total[1] += len(text)
         total[2] += len(PUNCTUATION.findall(text))
-    siblings: dict[str, list[str]] = defaultdict(list)
-    for path in totals:
-        siblings[path.rpartition("/")[0]].append(path)
+        siblings[element.parent.path if element.parent else 0].add(path)
 
-    def fused(path: str) -> float:
+    def fused(path: int) -> float:
         blocks_there, chars, marks = totals[path]
         return chars / blocks_there * (1 + marks / blocks_there)
 
     scores = {path: fused(path) for path in totals}
-    smooth = {path: (scores[path] + sum(scores[p] for p in near) / len(near)) / 2 for near in siblings.values() for path in near}
+    near = [(group, sum(scores[p] for p in sorted(group)) / len(group)) for group in siblings.values()]
+    smooth = {path: (scores[path] + mean) / 2 for group, mean in near for path in group}
     least = max(smooth.values()) / 4
     return {path for path, score in smooth.items() if score >= least}
 
 
-def _blocks(html: str) -> list[tuple[str, tuple, str]]:
-    """Blocks of text outside boilerplate: tag path, chain of (name, number) elements, and text."""
-    stack: list[tuple[str, int, bool]] = []
-    blocks, pieces, forms = [], [], defaultdict(int)
-    at = number = 0
+def _blocks(html: str) -> list[tuple[int, Element, str]]:
+    """Blocks of text outside boilerplate: number of the tag path, innermost element, and text."""
+    page = Element(None, "", 0, 0)
+    # Open tags: name, whether boilerplate, inside boilerplate or an article, and the innermost element.
+    stack: list[tuple[str, bool, bool, Element]] = []
+    blocks, pieces, paths, open_names = [], [], {}, Counter()
+    form_starts, form_chars = {}, {}
+    at = number = whole = 0
 
-    def close() -> None:
+    def close_block() -> None:
+        nonlocal whole
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            chain = tuple((name, n) for name, n, _ in stack if name not in INLINE)
-            blocks.append(("/".join(name for name, _ in chain), chain, text, any(out for _, _, out in stack)))
-            for name, n, _ in stack:
+            _, out, _, element = stack[-1] if stack else ("", False, False, page)
+            blocks.append((element, text, out))
+            whole += len(text)
+
+    def close_tags(start: int) -> None:
+        for name, _, _, element in stack[start:]:
+            open_names[name] -= 1
+            if name not in INLINE:
+                element.closed = number
                 if name == "form":
-                    forms[n] += len(text)
+                    form_chars[element] = whole - form_starts[element]
+        del stack[start:]
 
     while at < len(html):
         found = TAG.search(html, at)
@@ -125,44 +151,53 @@ def _blocks(html: str) -> list[tuple[str, tuple, str]]:
         if not name:
             continue
         if name not in INLINE:
-            close()
+            close_block()
         elif name in ("br", "img"):
             pieces.append(" ")
         if found[1]:
-            held = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if held is not None:
-                close() if name not in INLINE else None
-                del stack[held:]
+            if open_names[name]:
+                close_tags(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name))
             continue
         if name not in INLINE:
-            _end_implied(stack, name)
+            close_tags(_end_implied(stack, name))
         if name in RAW:
             end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif name not in VOID:
             number += 1
-            stack.append((name, number, _is_boilerplate(name, found[3], stack)))
-    close()
-    whole = sum(len(text) for _, _, text, _ in blocks)
-    wraps = {n for n, chars in forms.items() if 2 * chars > whole}
-    return [(path, chain, text) for path, chain, text, out in blocks
-            if not out and not any(name == "form" and n not in wraps for name, n in chain)]
-
-
-def _end_implied(stack: list, name: str) -> None:
-    """A new block ends an open paragraph; a list item, cell or row ends the one before it."""
+            _, out, in_article, element = stack[-1] if stack else ("", False, False, page)
+            out = _is_boilerplate(name, found[3], in_article) or out
+            if name not in INLINE:
+                path = paths.setdefault((element.path, name), len(paths) + 1)
+                element = Element(element, name, path, number)
+                form_starts[element] = whole
+            stack.append((name, out, in_article or name in ("article", "main"), element))
+            open_names[name] += 1
+    close_block()
+    close_tags(0)
+    page.closed = number
+    # A form is left out with all in it, unless it wraps most of the page.
+    left_out: dict[Element | None, bool] = {None: False}
+    for form in sorted(form_chars, key=lambda f: f.opened):
+        left_out[form] = 2 * form_chars[form] <= whole or left_out[form.parent.form]
+    return [(element.path, element, text) for element, text, out in blocks if not out and not left_out[element.form]]
+
+
+def _end_implied(stack: list, name: str) -> int:
+    """How many open tags stay: a new block ends an open paragraph; a list item, cell or row ends the one before it."""
     ends = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
             "tr": {"tr", "td", "th"}, "option": {"option"}}.get(name, set())
     around = {"ul", "ol", "dl", "table", "select"}
+    stays = len(stack)
     for i in range(len(stack) - 1, -1, -1):
         if stack[i][0] == "p" or stack[i][0] in ends:
-            del stack[i:]
+            stays = i
         elif stack[i][0] in around or stack[i][0] not in INLINE and not ends:
             break
+    return stays
 
 
-def _is_boilerplate(name: str, attributes: str, stack: list) -> bool:
-    in_article = any(open_name in ("article", "main") for open_name, _, _ in stack)
+def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
     if name in NEVER or name == "header" and not in_article:
         return True
     if name in ("html", "body", "main", "article") or not attributes:

@@ -78,7 +78,7 @@ def mix(docs: DataFrame, key: str, source: str, size: Column, most_epochs: float
 
     in_cut = F.when(F.col("place") < F.col("last"), 1.0).when(F.col("place") == F.col("last"), F.col("share")).otherwise(0.0)
     part = F.when(F.col("range") < F.col("cut"), 1.0).when(F.col("range") == F.col("cut"), in_cut).otherwise(0.0)
-    epochs = F.col("epochs") + part
+    epochs = F.when(F.col("source_size") > 0, F.col("epochs") + part).otherwise(1)
     return unpacked(_of_source(rows, plan), docs.columns, {
         "size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"),
         "taken": F.round(epochs * F.col("size")).cast("long"), "copies": F.round(epochs).cast("int")})

@@ -120,3 +120,13 @@ def test_a_page_without_a_wrapper_keeps_its_lists_and_tables():
     long = "A sentence of the article, with commas, goes on for a while. " * 5
     page = f"<body><nav>Home</nav><p>{long}</p><ul><li>first point<li>second point</ul><div class=ads>Buy</div><table><tr><td>cell</table><p>{long}</p></body>"
     assert main_text.main_text(page).split("\n") == [long.strip(), "first point", "second point", "cell", long.strip()]
+
+
+def test_a_deeply_nested_page_is_read_in_one_pass():
+    assert main_text.main_text("<div>word " * 100_000).split() == ["word"] * 100_000
+
+
+def test_pages_of_an_empty_table_and_clashing_names(spark):
+    pages = spark.createDataFrame([("<article><p>A long enough sentence, really.</p></article>", 5, "kept")], "html string, n_chars int, row string")
+    assert [tuple(r) for r in main_text.extract_main_text(pages, keep=["n_chars", "row"]).collect()] == [("kept", "A long enough sentence, really.", 31)]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
