@@ -32,6 +32,7 @@ TERM = re.compile(TERM_CHARS.encode())
 WIDTH = 2048
 IMPACT_STEP = 4000
 DOCS_AT_ONCE = 1024
+INDEX_BYTES = 2_000_000
 TERMS_IN_BLOCK = 200_000
 QUERIES_IN_BLOCK = 2000
 ROUNDING = 1.001
@@ -67,27 +68,23 @@ def build_index(docs: DataFrame, key: str, text: str) -> Index:
     documents, words = rows.select(size.alias("n")).agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots: dict[bytes, int] = {}
-        for piece in (batch.slice(a, b - a) for batch in batches for a, b in slices(batch["text"])):
+        for piece in (batch.slice(a, b - a) for batch in batches for a, b in slices(batch["text"], INDEX_BYTES)):
             found = [terms_of(t) for t in piece["text"].to_pylist()]
             each = np.array([len(f) for f in found])
             flat = [t for f in found for t in f]
             times = np.fromiter((n for f in found for n in f.values()), np.int64, len(flat))
             parts = np.array([75 + 25 * f.total() * documents // max(words, 1) for f in found])
-            for t in set(flat).difference(slots):
-                slots[t] = zlib.crc32(t) % WIDTH
+            slots = {t: zlib.crc32(t) % WIDTH for t in set(flat)}
             sketches = np.zeros((len(found), WIDTH), np.uint8)
             cells = np.repeat(np.arange(len(found)) * WIDTH, each) + np.fromiter(map(slots.__getitem__, flat), np.int64, len(flat))
             np.maximum.at(sketches.ravel(), cells, (impact(times, np.repeat(parts, each)) // IMPACT_STEP + 1).astype(np.uint8))
-            if len(slots) > 1_000_000:
-                slots.clear()
             ends = pa.array(np.concatenate([[0], np.cumsum(each)]), pa.int32())
             yield pa.record_batch([piece["key"], pa.array(parts, pa.int64()),
                                    pa.ListArray.from_arrays(ends, pa.array(flat, pa.binary()).cast(pa.string())),
-                                   pa.ListArray.from_arrays(ends, pa.array(times)), pa.array([s.tobytes() for s in sketches], pa.binary())],
+                                   pa.ListArray.from_arrays(ends, pa.array(times, pa.int64()).cast(pa.int32())), pa.array([s.tobytes() for s in sketches], pa.binary())],
                                   names=["key", "length_part", "terms", "times", "sketch"])
 
-    schema = StructType([rows.schema["key"], *DataType.fromDDL("length_part long, terms array<string>, times array<long>, sketch binary")])
+    schema = StructType([rows.schema["key"], *DataType.fromDDL("length_part long, terms array<string>, times array<int>, sketch binary")])
     binary = rows.select("key", F.col("text").cast("binary").alias("text"))
     return Index(scratch.save(binary.mapInArrow(read, schema), "documents"), documents, words)
 
@@ -164,7 +161,7 @@ def score_piece(piece: pa.RecordBatch, terms: list[dict[int, int]], vocabulary:
     keys, held = piece["key"].to_pylist(), {}
     asked = pc.fill_null(pc.index_in(piece["terms"].flatten(), vocabulary), -1).to_numpy()
     sizes = pc.list_value_length(piece["terms"]).to_numpy()
-    impacts = impact(piece["times"].flatten().to_numpy(), np.repeat(piece["length_part"].to_numpy(), sizes))[asked >= 0]
+    impacts = impact(piece["times"].flatten().to_numpy().astype(np.int64), np.repeat(piece["length_part"].to_numpy(), sizes))[asked >= 0]
     ends = np.concatenate([[0], np.cumsum(asked >= 0)])[np.concatenate([[0], np.cumsum(sizes)])]
     asked = asked[asked >= 0]
     for query in np.flatnonzero((bounds >= least).any(axis=0)):
