@@ -35,14 +35,15 @@ def remove_repeated_lines(docs: DataFrame, key: str, text: str, threshold: float
     removed or not, has a Jaccard similarity of at least ``threshold``.  Lines without words
     stay.  Replaces the text by what is left of it and adds ``n_lines`` and ``n_removed``,
     replacing columns of these names.  A missing text stays missing and has no lines.  Rows
-    with equal keys and texts are one document; an empty table stays empty.
+    with equal keys and texts are one document; an empty table stays empty.  A document without
+    a key has no place in the order: it keeps all its lines, and no other loses any to it.
 
     Equal lines are one set.  As it is enough to find one earlier match for a set, each is
     first held against the earliest set with the same rare word, which settles large groups
     of near copies without listing their pairs; only the others meet all earlier sets.
     """
     scratch = Scratch(docs.sparkSession, "lines")
-    texts = docs.select(column(key).cast("long").alias("doc"), column(text).cast("string").alias("text")).filter("text is not null")
+    texts = docs.select(column(key).cast("long").alias("doc"), column(text).cast("string").alias("text")).filter("text is not null and doc is not null")
     rarity = docs.sparkSession.sparkContext.broadcast(_frequencies(texts))
     lines = scratch.save(texts.mapInArrow(_line_sets(rarity, threshold), SETS), "lines")
     place = F.struct("doc", "line")
@@ -69,7 +70,7 @@ def remove_repeated_lines(docs: DataFrame, key: str, text: str, threshold: float
     scratch.drop("sets", "late")
     rows = docs.select(packed(docs), column(key).cast("long").alias("doc"), F.split(column(text).cast("string"), "\n", -1).alias("lines"))
     judged = rows.join(kept.withColumnRenamed("doc", "of"), F.col("doc") == F.col("of"), "left").withColumn("kept", F.coalesce("kept", F.array().cast("array<int>")))
-    marked = judged.withColumn("left", F.filter("lines", lambda line, i: F.array_contains("kept", i) | ~line.rlike(r"[^\x20\x09-\x0D]")))
+    marked = judged.withColumn("left", F.filter("lines", lambda line, i: F.col("doc").isNull() | F.array_contains("kept", i) | ~line.rlike(r"[^\x20\x09-\x0D]")))
     return unpacked(marked, docs.columns, {
         text: F.array_join("left", "\n"), "n_lines": F.coalesce(F.size("lines"), F.lit(0)),
         "n_removed": F.coalesce(F.size("lines") - F.size("left"), F.lit(0))})

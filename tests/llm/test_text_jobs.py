@@ -130,3 +130,9 @@ def test_pages_of_an_empty_table_and_clashing_names(spark):
     pages = spark.createDataFrame([("<article><p>A long enough sentence, really.</p></article>", 5, "kept")], "html string, n_chars int, row string")
     assert [tuple(r) for r in main_text.extract_main_text(pages, keep=["n_chars", "row"]).collect()] == [("kept", "A long enough sentence, really.", 31)]
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_documents_without_a_key_keep_their_lines(spark):
+    frame = spark.createDataFrame([(None, "one two three\nonly here"), (1, "one two three"), (2, "one two three\nsome more words")], "doc long, text string")
+    out = {r["doc"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_lines(frame, "doc", "text").collect()}
+    assert out == {None: ("one two three\nonly here", 0), 1: ("one two three", 0), 2: ("some more words", 1)}
