@@ -46,6 +46,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rows_in_table", T.LongType()),
 ])
+WITHDRAWN_SCHEMA = "file_date string, withdrawn_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,10 @@ class FeedStore:
     def load_log(self) -> str:
         return f"{self.root}/loaded_drops"
 
+    @property
+    def withdrawn(self) -> str:
+        return f"{self.root}/withdrawn_drops"
+
 
 def open_store(spark: SparkSession, root: str | None = None,
                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> FeedStore:
@@ -90,13 +95,32 @@ def _drop_counts(raw: DataFrame, keys) -> tuple[int, int]:
     return int(row["n"]), int(row["bad"])
 
 
+def stored_facts(raw: DataFrame, dataset: str, store: FeedStore, data_source: str = DEFAULT_SOURCE, now=None) -> DataFrame:
+    """Raw rows of a fact as its table stores them, with the drop that supplied them and their bucket."""
+    return (fact_rows(raw.withColumn(SUPPLIER, F.col("file_date")), dataset, data_source, now, carry=[SUPPLIER])
+            .withColumn(BUCKET, race_bucket("race_id", store.bucket_width)))
+
+
+def read_stored_facts(spark: SparkSession, store: FeedStore, dataset: str) -> DataFrame:
+    """A fact table with its bookkeeping columns, without the markers of emptied buckets."""
+    nothing = spark.createDataFrame([], with_file_date(DATASETS[dataset].raw_schema))
+    return spark.read.schema(stored_facts(nothing, dataset, store).schema).parquet(store.table(dataset)).filter("race_id IS NOT NULL")
+
+
 def read_table(spark: SparkSession, store: FeedStore, dataset: str) -> DataFrame:
     """A stored table with its columns in their documented order."""
-    reader = spark.read
     if dataset in FACTS:
-        nothing = spark.createDataFrame([], with_file_date(DATASETS[dataset].raw_schema))
-        reader = reader.schema(fact_rows(nothing, dataset).schema)
-    return reader.parquet(store.table(dataset)).select(*TABLE_COLUMNS[dataset])
+        return read_stored_facts(spark, store, dataset).select(*TABLE_COLUMNS[dataset])
+    nothing = spark.createDataFrame([], with_file_date(DATASETS[dataset].raw_schema))
+    schema = load_dimension(nothing, dataset, "")[0].schema
+    return spark.read.schema(schema).parquet(store.table(dataset)).select(*TABLE_COLUMNS[dataset])
+
+
+def withdrawn_drops(spark: SparkSession, store: FeedStore) -> set[str]:
+    """The drops that were taken back; loading all drops leaves them out."""
+    if not path_exists(spark, store.withdrawn, WITHDRAWN_SCHEMA):
+        return set()
+    return {r.file_date for r in spark.read.schema(WITHDRAWN_SCHEMA).parquet(store.withdrawn).collect()}
 
 
 def load_dimension_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset: str,
@@ -126,16 +150,14 @@ def load_fact_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset
     raw = read_drop(spark, feed_dir, dataset, file_date)
     good, bad = split_null_keys(raw, spec.raw_keys)
     replace_quarantine(bad, store.quarantine(dataset), "file_date", file_date)
-    batch = (fact_rows(latest_raw(good, dataset), dataset, data_source, now)
-             .withColumn(SUPPLIER, F.lit(file_date))
-             .withColumn(BUCKET, race_bucket("race_id", store.bucket_width)))
+    batch = stored_facts(latest_raw(good, dataset), dataset, store, data_source, now)
     path = store.table(dataset)
     finish_interrupted_overwrite(spark, path, batch.schema, [BUCKET])
     if path_exists(spark, path, batch.schema):
         # The buckets come from the raw race ids, which the dedup does not change.
         work = f"{store.root}/work/{dataset}-{uuid.uuid4().hex[:8]}"
         touched = stored_labels(good.select(race_bucket("raceId", store.bucket_width).alias(BUCKET)), work)
-        old = spark.read.schema(batch.schema).parquet(path).join(touched, BUCKET, "left_semi")
+        old = read_stored_facts(spark, store, dataset).join(touched, BUCKET, "left_semi")
         newer = old.filter(F.col(SUPPLIER) > F.lit(file_date)).select(*spec.keys)
         merged = upsert_all(old, batch.join(newer, list(spec.keys), "left_anti"), list(spec.keys), checked=True)
         overwrite_partitions(merged, path, [BUCKET])
@@ -145,7 +167,7 @@ def load_fact_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset
     if not counts:
         return None
     read, quarantined = _drop_counts(raw, spec.raw_keys)
-    return dataset, read, quarantined, spark.read.schema(batch.schema).parquet(path).count()
+    return dataset, read, quarantined, read_table(spark, store, dataset).count()
 
 
 def load_drop(spark: SparkSession, feed_dir: str, store: FeedStore, dataset: str, file_date: str,
@@ -183,13 +205,14 @@ def _completed_drops(spark: SparkSession, store: FeedStore) -> set[str]:
 
 def run_all_drops(spark: SparkSession, feed_dir: str, store: FeedStore,
                   data_source: str = DEFAULT_SOURCE, stop_after: int | None = None) -> DataFrame:
-    """Load every drop in date order, skipping drops the log records as complete.
+    """Load every drop in date order, skipping drops the log records as complete
+    and drops that were taken back.
 
     A drop is recorded only after all eight tables are loaded, so a run stopped
     part-way reloads that drop from the start; upserts make the reload exact.
     ``stop_after`` ends the run after that many newly loaded drops.
     """
-    done = _completed_drops(spark, store)
+    done = _completed_drops(spark, store) | withdrawn_drops(spark, store)
     loaded = 0
     for file_date in drop_dates(spark, feed_dir):
         if file_date in done:

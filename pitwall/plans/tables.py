@@ -16,7 +16,7 @@ and costs one shuffle on the key instead of a write per drop.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,12 +97,13 @@ def load_dimension(raw_drop: DataFrame, dataset: str, file_date: str,
 
 
 def dimension_state(spark: SparkSession, feed_dir: str, dataset: str, file_date: str | None = None,
-                    data_source: str = DEFAULT_SOURCE, now=None) -> DataFrame:
+                    data_source: str = DEFAULT_SOURCE, now=None, without: Collection[str] = ()) -> DataFrame:
     """A dimension as it stands after drop ``file_date`` (the latest drop when None).
 
-    A drop without rows of the dimension leaves it as the drop before did.
+    A drop without rows of the dimension leaves it as the drop before did, and so do
+    the drops named in ``without``.
     """
-    file_date = latest_drop_of(spark, feed_dir, dataset, file_date) or file_date or last_drop(spark, feed_dir)
+    file_date = latest_drop_of(spark, feed_dir, dataset, file_date, without) or file_date or last_drop(spark, feed_dir)
     table, _ = load_dimension(read_drop(spark, feed_dir, dataset, file_date), dataset,
                               file_date, data_source, now)
     return table
@@ -139,31 +140,19 @@ def latest_raw(raw: DataFrame, dataset: str) -> DataFrame:
     return dedupe_by_key(raw, spec.raw_keys, winner_order(spec))
 
 
-def results_rows(raw: DataFrame, data_source: str = DEFAULT_SOURCE, now=None) -> DataFrame:
+def results_rows(raw: DataFrame, data_source: str = DEFAULT_SOURCE, now=None, carry: Sequence[str] = ()) -> DataFrame:
     """results: snake_case names, statusId dropped, audit columns, race_id last."""
     cols = [c for c in _renamed(DATASETS["results"])]
     body, race = cols[:-1], cols[-1]
     return raw.select(*body, F.lit(data_source).alias("data_source"), "file_date",
-                      run_stamp(now).alias("ingestion_date"), race)
+                      run_stamp(now).alias("ingestion_date"), race, *carry)
 
 
-def pit_stops_rows(raw: DataFrame, now=None) -> DataFrame:
-    return raw.select(*_renamed(DATASETS["pit_stops"]), run_stamp(now).alias("ingestion_date"))
-
-
-def lap_times_rows(raw: DataFrame, now=None) -> DataFrame:
-    return raw.select(*_renamed(DATASETS["lap_times"]), run_stamp(now).alias("ingestion_date"))
-
-
-def qualifying_rows(raw: DataFrame, now=None) -> DataFrame:
-    return raw.select(*_renamed(DATASETS["qualifying"]), run_stamp(now).alias("ingestion_date"))
-
-
-def fact_rows(raw: DataFrame, dataset: str, data_source: str = DEFAULT_SOURCE, now=None) -> DataFrame:
+def fact_rows(raw: DataFrame, dataset: str, data_source: str = DEFAULT_SOURCE, now=None, carry: Sequence[str] = ()) -> DataFrame:
+    """A fact's typed rows; ``carry`` names raw columns to keep at the end."""
     if dataset == "results":
-        return results_rows(raw, data_source, now)
-    return {"pit_stops": pit_stops_rows, "lap_times": lap_times_rows,
-            "qualifying": qualifying_rows}[dataset](raw, now)
+        return results_rows(raw, data_source, now, carry)
+    return raw.select(*_renamed(DATASETS[dataset]), run_stamp(now).alias("ingestion_date"), *carry)
 
 
 def fact_state(spark: SparkSession, feed_dir: str, dataset: str, up_to: str | None = None,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,9 +80,10 @@ def drop_dates(spark: SparkSession, feed_dir: str) -> list[str]:
     return sorted(validate_drop_date(r.file_date) for r in rows)
 
 
-def latest_drop_of(spark: SparkSession, feed_dir: str, dataset: str, up_to: str | None = None) -> str | None:
-    """The latest drop, up to a date, that brought rows of ``dataset``."""
-    return read_up_to(spark, feed_dir, dataset, up_to).agg(F.max("file_date")).first()[0]
+def latest_drop_of(spark: SparkSession, feed_dir: str, dataset: str, up_to: str | None = None, without: Collection[str] = ()) -> str | None:
+    """The latest drop, up to a date, that brought rows of ``dataset``, leaving out those named in ``without``."""
+    rows = read_up_to(spark, feed_dir, dataset, up_to).filter(~F.col("file_date").isin(*without))
+    return rows.agg(F.max("file_date")).first()[0]
 
 
 def latest_drops_of(spark: SparkSession, feed_dir: str, datasets: Sequence[str], up_to: str | None = None) -> dict[str, str | None]:
