@@ -3,6 +3,7 @@
     python -m pitwall load-all  --feed DIR --store DIR
     python -m pitwall load-drop --feed DIR --store DIR --drop 2021-04-18
     python -m pitwall refresh   --feed DIR --store DIR --database racing
+    python -m pitwall withdraw  --feed DIR --store DIR --drop 2021-03-28
     python -m pitwall show JOB  --feed DIR [--rows 20]
 
 Under ``spark-submit`` the cluster's master and sizes are kept; ``--master``
@@ -14,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pitwall.plans import audits, catalog, circuits, dominance, driver_form, driver_history, ingest, marts, refresh, reports
+from pitwall.plans import audits, catalog, circuits, dominance, driver_form, driver_history, ingest, marts, refresh, reports, withdrawal
 from pitwall.session import build_session
 
 # Reports that ``show`` can print: every read-only job taking (spark, feed_dir).
@@ -31,7 +32,7 @@ REPORTS = {
                    "qualifying_teammate_battles", "points_gap_to_champion", "pit_stop_duration_check",
                    "race_start_time_audit", "driver_name_conflicts", "results_rows_per_race",
                    "approx_drivers_per_season", "approx_median_lap_per_circuit")),
-        (driver_form, ("stint_pace", "driver_duel_rating", "podium_forecast")),
+        (driver_form, ("stint_pace", "driver_duel_rating", "driver_and_car_ratings", "podium_forecast", "title_odds")),
         (audits, ("validate_raw_drop", "dimension_changes_between_drops")),
         (circuits, ("circuit_races_full", "circuits_without_races")),
         (driver_history, ("drivers_history", "drivers_history_summary")),
@@ -44,12 +45,12 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="pitwall", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master for a local run")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("load-all", "load-drop", "refresh"):
+    for name in ("load-all", "load-drop", "refresh", "withdraw"):
         cmd = sub.add_parser(name)
         cmd.add_argument("--feed", required=True, help="folder of raw_*.parquet tables or of the feed's CSV and JSON files")
         cmd.add_argument("--store", required=True, help="shared folder for the stored tables")
         cmd.add_argument("--database", help="existing catalog database in which to publish the tables as views")
-        if name == "load-drop":
+        if name in ("load-drop", "withdraw"):
             cmd.add_argument("--drop", required=True, help="drop date, yyyy-MM-dd")
     show = sub.add_parser("show")
     show.add_argument("job", choices=sorted(REPORTS))
@@ -71,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.database:
             catalog.publish_report_tables(spark, stored, args.database)
         refresh.read_mart(spark, stored, "driver_standings").orderBy("race_year", "rank").show(20, False)
+    elif args.command == "withdraw":
+        store, stored = ingest.open_store(spark, args.store), refresh.MartStore(args.store)
+        changes = withdrawal.take_back_drop(spark, args.feed, store, stored, args.drop)
+        spark.createDataFrame(changes, withdrawal.CHANGES_SCHEMA).show(20, False)
     else:
         REPORTS[args.job](spark, args.feed).show(args.rows, False)
     if args.command.startswith("load") and args.database:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.quality import read_quarantine
 from pitwall.plans import marts, refresh, withdrawal
-from pitwall.plans.ingest import read_table
+from pitwall.plans.ingest import load_fact_drop, open_store, read_table
 from pitwall.plans.tables import dimension_state, fact_state
 from pitwall.schemas import DATASETS, DIMENSIONS, FACTS
 from pitwall.sources.feed import drop_dates
@@ -39,7 +39,7 @@ def _keyed(df, keys):
     return {tuple(r[k] for k in keys): tuple(r[c] for c in kept) for r in df.collect()}
 
 
-@pytest.mark.parametrize("feed,position", [("odd", 1), ("sf0.001", 2), ("sf0.001", 0)])
+@pytest.mark.parametrize("feed,position", [("odd", 1), ("sf0.001", 2)])
 def test_tables_equal_a_rebuild_from_the_other_drops(spark, tmp_path, feed, position):
     feed_dir = str(data_root() / feed)
     dropped = drop_dates(spark, feed_dir)[position]
@@ -68,6 +68,20 @@ def test_tables_equal_a_rebuild_from_the_other_drops(spark, tmp_path, feed, posi
     assert {name: _rows(df) for name, df in _tables(spark, store, stored).items()} == {name: _rows(df.select(*after[name].columns)) for name, df in want.items()}
 
 
+def test_buckets_left_without_rows(spark, small_feed_dir, tmp_path):
+    """With one bucket per race, the races that only the first drop holds leave theirs empty."""
+    dates = drop_dates(spark, small_feed_dir)
+    store = open_store(spark, bucket_width=1)
+    for file_date in dates:
+        load_fact_drop(spark, small_feed_dir, store, "results", file_date, counts=False)
+    withdrawal.take_back_facts(spark, small_feed_dir, store, "results", dates[0], f"{store.root}/work")
+    left = read_table(spark, store, "results")
+    want = fact_state(spark, _feed_without(spark, small_feed_dir, tmp_path, dates[0]), "results")
+    assert _rows(left) == _rows(want.select(*left.columns))
+    load_fact_drop(spark, small_feed_dir, store, "results", dates[0], counts=False)
+    assert _rows(read_table(spark, store, "results")) == _rows(fact_state(spark, small_feed_dir, "results").select(*left.columns))
+
+
 def test_only_loaded_drops_can_be_taken_back(spark, small_feed_dir):
     store, stored = refresh.run_all(spark, small_feed_dir, stop_after=1)
     for wrong in ("2021-3-28", "2021-04-18"):
