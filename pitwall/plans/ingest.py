@@ -185,6 +185,8 @@ def run_ingest_batch(spark: SparkSession, feed_dir: str, store: FeedStore, file_
     ``LoadError`` after the others finished; tables loaded in the run stay loaded.
     """
     validate_drop_date(file_date)
+    if file_date in withdrawn_drops(spark, store):
+        raise ValueError(f"drop {file_date} was taken back")
     now = dt.datetime.now(dt.timezone.utc)
     tasks = [(d, lambda d=d: load_drop(spark, feed_dir, store, d, file_date, data_source, now))
              for d in LOAD_ORDER]

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.quality import read_quarantine
 from pitwall.plans import marts, refresh, withdrawal
-from pitwall.plans.ingest import load_fact_drop, open_store, read_table
+from pitwall.plans.ingest import WITHDRAWN_SCHEMA, load_fact_drop, open_store, read_table, run_ingest_batch
 from pitwall.plans.tables import dimension_state, fact_state
 from pitwall.schemas import DATASETS, DIMENSIONS, FACTS
+from pitwall.sinks.tables import overwrite_partitions
 from pitwall.sources.feed import drop_dates
 from tests.conftest import data_root
 
@@ -87,3 +88,11 @@ def test_only_loaded_drops_can_be_taken_back(spark, small_feed_dir):
     for wrong in ("2021-3-28", "2021-04-18"):
         with pytest.raises(ValueError):
             withdrawal.take_back_drop(spark, small_feed_dir, store, stored, wrong)
+
+
+def test_a_drop_taken_back_is_not_loaded_again(spark, small_feed_dir):
+    store = open_store(spark)
+    note = spark.createDataFrame([("2021-03-28", None)], WITHDRAWN_SCHEMA)
+    overwrite_partitions(note, store.withdrawn, ["file_date"])
+    with pytest.raises(ValueError, match="taken back"):
+        run_ingest_batch(spark, small_feed_dir, store, "2021-03-28")
