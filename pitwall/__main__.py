@@ -4,17 +4,22 @@
     python -m pitwall load-drop --feed DIR --store DIR --drop 2021-04-18
     python -m pitwall refresh   --feed DIR --store DIR --database racing
     python -m pitwall withdraw  --feed DIR --store DIR --drop 2021-03-28
+    python -m pitwall history   --feed DIR --store DIR [--at 2021-04-01]
     python -m pitwall show JOB  --feed DIR [--rows 20]
 
 Under ``spark-submit`` the cluster's master and sizes are kept; ``--master``
 picks one for a local run.  ``--database`` makes the stored tables readable by name.
+``history`` records the drops that the stored drivers history lacks, then lists its
+versions or, with ``--at``, the drivers as they stood at 00:00 UTC of that day.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
+from pitwall.operators.history import as_of_timestamp, history_summary
 from pitwall.plans import audits, catalog, circuits, dominance, driver_form, driver_history, ingest, marts, refresh, reports, withdrawal
 from pitwall.session import build_session
 
@@ -52,6 +57,10 @@ def parse(argv: list[str]) -> argparse.Namespace:
         cmd.add_argument("--database", help="existing catalog database in which to publish the tables as views")
         if name in ("load-drop", "withdraw"):
             cmd.add_argument("--drop", required=True, help="drop date, yyyy-MM-dd")
+    history = sub.add_parser("history")
+    history.add_argument("--feed", required=True)
+    history.add_argument("--store", required=True, help="shared folder for the stored tables")
+    history.add_argument("--at", type=dt.datetime.fromisoformat, help="day, yyyy-MM-dd")
     show = sub.add_parser("show")
     show.add_argument("job", choices=sorted(REPORTS))
     show.add_argument("--feed", required=True)
@@ -76,6 +85,9 @@ def main(argv: list[str] | None = None) -> int:
         store, stored = ingest.open_store(spark, args.store), refresh.MartStore(args.store)
         changes = withdrawal.take_back_drop(spark, args.feed, store, stored, args.drop)
         spark.createDataFrame(changes, withdrawal.CHANGES_SCHEMA).show(20, False)
+    elif args.command == "history":
+        history = driver_history.keep_drivers_history(spark, args.feed, f"{args.store.rstrip('/')}/drivers_history")
+        (as_of_timestamp(history, args.at).orderBy("driver_id") if args.at else history_summary(history).orderBy("version")).show(100, False)
     else:
         REPORTS[args.job](spark, args.feed).show(args.rows, False)
     if args.command.startswith("load") and args.database:

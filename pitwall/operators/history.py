@@ -5,19 +5,32 @@ A history frame holds the business columns plus ``valid_from_version``,
 half-open and a NULL end means current.  A small version log (version and
 timestamp of each recorded state, plus the retention horizon) travels with the
 rows; it is metadata with one entry per write, never per row.
+
+A stored history is laid out by the version that closed its rows.  Closed rows are
+written once, and a read opens only rows closed after the version it asks for:
+
+    rows/valid_to_version=<closing version>/valid_write=<write>    closed rows
+    rows/valid_to_version=__HIVE_DEFAULT_PARTITION__/valid_write=<write>    current rows
+    versions/    the log; rows of a write that it doesn't name are never read
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.sinks.tables import path_exists, write_path
+
 VALIDITY = ("valid_from_version", "valid_to_version", "valid_from_ts", "valid_to_ts")
+LAYOUT = ("valid_to_version", "valid_write")
+LOG = "version int, ts timestamp, horizon_ts timestamp, keys array<string>, row_schema string, valid_write string"
 
 
 def utc(ts: dt.datetime) -> dt.datetime:
@@ -72,6 +85,8 @@ def history_record(history: History, state: DataFrame, version: int, ts: dt.date
     ts = utc(ts)
     if history.versions and version <= history.last_version:
         raise ValueError(f"version {version} is not after {history.last_version}")
+    if history.versions and ts < history.versions[-1][1]:
+        raise ValueError(f"version {version} is stamped {ts}, before the last one ({history.versions[-1][1]})")
     business = history.business_columns
     keys = list(history.keys)
     rows = history.rows
@@ -124,6 +139,10 @@ def _check_version(history: History, version: int) -> None:
 def as_of_version(history: History, version: int) -> DataFrame:
     """The table as it stood at ``version`` (business columns only)."""
     _check_version(history, version)
+    return _state(history, version)
+
+
+def _state(history: History, version: int) -> DataFrame:
     v = F.lit(version)
     return (history.rows
             .filter((F.col("valid_from_version") <= v)
@@ -139,11 +158,7 @@ def as_of_timestamp(history: History, ts: dt.datetime) -> DataFrame:
         raise ValueError(f"{ts} is before the first version ({first_ts})")
     if history.horizon_ts is not None and ts < history.horizon_ts:
         raise ValueError(f"{ts} is older than the retention horizon {history.horizon_ts}")
-    t = F.lit(ts).cast("timestamp")
-    return (history.rows
-            .filter((F.col("valid_from_ts") <= t)
-                    & (F.col("valid_to_ts").isNull() | (t < F.col("valid_to_ts"))))
-            .select(*history.business_columns))
+    return _state(history, max(v for v, recorded in history.versions if recorded <= ts))
 
 
 def history_summary(history: History) -> DataFrame:
@@ -192,24 +207,98 @@ def history_expire(history: History, cutoff_ts: dt.datetime) -> History:
 
 
 def store_history(history: History, path: str) -> None:
-    """Write a history to a new folder: its rows, then its version log with keys and retention horizon.
+    """Write a history to a folder that holds none yet."""
+    if is_stored(history.rows.sparkSession, path):
+        raise ValueError(f"{path} already holds a history")
+    _write(history, path, history.versions)
+
 
-    The log comes last, so a write that stopped early can't be opened.
+def record_stored(spark: SparkSession, path: str, state: DataFrame, version: int, ts: dt.datetime) -> History:
+    """Record ``state`` as a new version of a stored history and return the history as it is now.
+
+    Only current rows are read and written again; rows closed by earlier versions stay
+    untouched in their files.  A run that stopped before its end left no trace for
+    readers, and can be repeated.  A history has one writer at a time.
     """
-    history.rows.write.mode("errorifexists").parquet(f"{path}/rows")
-    entries = [(v, ts, history.horizon_ts, list(history.keys)) for v, ts in history.versions]
-    (history.rows.sparkSession.createDataFrame(entries, "version int, ts timestamp, horizon_ts timestamp, keys array<string>")
-     .coalesce(1).write.mode("errorifexists").parquet(f"{path}/versions"))
+    history = open_history(spark, path)
+    current = replace(history, rows=history.rows.filter(F.col("valid_to_version").isNull()))
+    recorded = history_record(current, state, version, ts)
+    _write(recorded, path, recorded.versions[-1:])
+    return open_history(spark, path)
+
+
+def expire_stored(spark: SparkSession, path: str, cutoff_ts: dt.datetime) -> History:
+    """``history_expire`` for a stored history: only the log changes, and no row is read or written."""
+    log, cutoff_ts = _read_log(spark, path), utc(cutoff_ts)
+    _write_log(spark, path, [tuple((log[-1] | {"horizon_ts": cutoff_ts}).values())])
+    return open_history(spark, path)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a history was stored at ``path``."""
+    return path_exists(spark, f"{path}/versions")
 
 
 def open_history(spark: SparkSession, path: str) -> History:
-    """A stored history as it was written; only its version log comes to the driver."""
+    """A stored history as its last write left it; only its version log comes to the driver."""
+    log = _read_log(spark, path)
+    versions = {entry["version"]: entry["ts"] for entry in log}
+    stored = _stored_rows(spark, path, log)
+    return History(stored.filter(_in_use(log)).select(*T.StructType.fromJson(json.loads(log[-1]["row_schema"])).names),
+                   tuple(log[-1]["keys"]), tuple(versions.items()), _horizon(log))
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of a stored history that no new read opens: replaced copies of current rows, expired rows and stopped writes.
+
+    They are left for whoever keeps the storage to delete, once older reads have ended
+    and while nothing is being recorded.
+    """
+    log = _read_log(spark, path)
+    labels = _stored_rows(spark, path, log).filter(~_in_use(log)).select(*LAYOUT).distinct().collect()
+    named = lambda version: "__HIVE_DEFAULT_PARTITION__" if version is None else version
+    return sorted(f"{path}/rows/valid_to_version={named(version)}/valid_write={write}" for version, write in labels)
+
+
+def _write(history: History, path: str, versions: Sequence[tuple[int, dt.datetime]]) -> None:
+    """Store rows, then the log entries that make them part of the history."""
+    write = f"w{uuid.uuid4().hex}"
+    write_path(history.rows.withColumn("valid_write", F.lit(write)), f"{path}/rows", "append", LAYOUT)
+    _write_log(history.rows.sparkSession, path, [(version, ts, history.horizon_ts, list(history.keys), history.rows.schema.json(), write)
+                                                 for version, ts in versions])
+
+
+def _write_log(spark: SparkSession, path: str, entries: list[tuple]) -> None:
+    spark.createDataFrame(entries, LOG).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def _read_log(spark: SparkSession, path: str) -> list[dict]:
+    """The log's entries by version; one version has several if rows were expired after it."""
     # As numbers, since Python would get timestamps in its own zone's time.
-    moment = [F.unix_micros(c).alias(c) for c in ("ts", "horizon_ts")]
-    log = spark.read.parquet(f"{path}/versions").select("version", "keys", *moment).orderBy("version").collect()
+    moments = {c: F.unix_micros(c) for c in ("ts", "horizon_ts")}
     stamp = lambda micros: None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
-    return History(spark.read.parquet(f"{path}/rows"), tuple(log[0]["keys"]),
-                   tuple((r["version"], stamp(r["ts"])) for r in log), stamp(log[0]["horizon_ts"]))
+    rows = spark.read.schema(LOG).parquet(f"{path}/versions").withColumns(moments).orderBy("version").collect()
+    return [row.asDict() | {c: stamp(row[c]) for c in moments} for row in rows]
+
+
+def _horizon(log: list[dict]) -> dt.datetime | None:
+    return max((entry["horizon_ts"] for entry in log if entry["horizon_ts"]), default=None)
+
+
+def _stored_rows(spark: SparkSession, path: str, log: list[dict]) -> DataFrame:
+    """Everything under the history's folder, read or not."""
+    schema = T.StructType.fromJson(json.loads(log[-1]["row_schema"])).add("valid_write", "string")
+    return spark.read.schema(schema).parquet(f"{path}/rows")
+
+
+def _in_use(log: list[dict]) -> Column:
+    """Which stored rows belong to the history, told by their folders' names alone."""
+    horizon, closed_at = _horizon(log), F.col("valid_to_version")
+    expired = [entry["version"] for entry in log if horizon and entry["ts"] <= horizon]
+    closed = closed_at.isNotNull() & F.col("valid_write").isin(*{entry["valid_write"] for entry in log})
+    if expired:
+        closed = closed & (closed_at > max(expired))
+    return closed | (closed_at.isNull() & (F.col("valid_write") == log[-1]["valid_write"]))
 
 
 def version_overview(history: History) -> DataFrame:

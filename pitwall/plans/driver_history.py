@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.changes import delete_where, insert_missing, upsert_columns
-from pitwall.operators.history import (History, as_of_timestamp, as_of_version, history_expire,
-                                       history_record, history_start, history_summary, open_history,
-                                       store_history, version_overview)
+from pitwall.operators.history import (History, as_of_timestamp, as_of_version, expire_stored, history_start,
+                                       history_summary, is_stored, open_history, record_stored, store_history,
+                                       version_overview)
 from pitwall.plans.tables import dimension_state
 from pitwall.session import new_workspace
 from pitwall.sources.feed import drop_dates, read_drop
@@ -126,17 +126,13 @@ def _stamp(day: dt.date) -> dt.datetime:
 
 
 def record_versions(spark: SparkSession, states: list[tuple[DataFrame, dt.datetime]],
-                    keys: list[str], root: str) -> History:
-    """Build a history from successive states, storing it after every version."""
-    history: History | None = None
-    for version, (state, ts) in enumerate(states):
-        history = (history_start(state, keys, ts, version) if history is None
-                   else history_record(history, state, version, ts))
-        path = f"{root}/v{version}"
-        history.rows.write.mode("errorifexists").parquet(path)
-        history = History(spark.read.schema(history.rows.schema).parquet(path), history.keys,
-                          history.versions, history.horizon_ts)
-    return history
+                    keys: list[str], path: str) -> History:
+    """Store a history of successive states; each version writes only current rows and those that it closes."""
+    (first, ts), *later = states
+    store_history(history_start(first, keys, ts), path)
+    for version, (state, ts) in enumerate(later, 1):
+        record_stored(spark, path, state, version, ts)
+    return open_history(spark, path)
 
 
 def merge_scenario_history(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -151,12 +147,32 @@ DRIVER_COLUMNS = ("driver_id", "driver_ref", "number", "code", "name", "dob", "n
 EXPIRY_CUTOFF = dt.datetime(2021, 3, 28, tzinfo=dt.timezone.utc)
 
 
-def build_drivers_history(spark: SparkSession, feed_dir: str, root: str | None = None) -> History:
-    """One version per drop of the drivers table, stamped at 00:00 UTC of the drop date."""
-    root = root or new_workspace(spark, "history").table_path("drivers_history")
-    states = [(dimension_state(spark, feed_dir, "drivers", d).select(*DRIVER_COLUMNS),
-               _stamp(dt.date.fromisoformat(d))) for d in drop_dates(spark, feed_dir)]
-    return record_versions(spark, states, ["driver_id"], root)
+def keep_drivers_history(spark: SparkSession, feed_dir: str, path: str) -> History:
+    """Bring the drivers history stored at ``path`` up to date: one version for each drop it lacks.
+
+    A version is the drivers table after its drop, stamped at 00:00 UTC of the drop date.
+    After a stop, the next run goes on with the first drop that is not recorded.  A drop
+    older than the last one recorded is refused, since versions follow each other in time.
+    """
+    history = open_history(spark, path) if is_stored(spark, path) else None
+    for drop in drop_dates(spark, feed_dir):
+        ts = _stamp(dt.date.fromisoformat(drop))
+        if history and ts in dict(history.versions).values():
+            continue
+        state = dimension_state(spark, feed_dir, "drivers", drop).select(*DRIVER_COLUMNS)
+        if history is None:
+            store_history(history_start(state, ["driver_id"], ts), path)
+            history = open_history(spark, path)
+        else:
+            history = record_stored(spark, path, state, history.last_version + 1, ts)
+    if history is None:
+        raise ValueError(f"no drops found under {feed_dir}")
+    return history
+
+
+def build_drivers_history(spark: SparkSession, feed_dir: str, path: str | None = None) -> History:
+    """The drivers history over all drops, in a new folder unless ``path`` names one."""
+    return keep_drivers_history(spark, feed_dir, path or new_workspace(spark, "history").table_path("drivers_history"))
 
 
 def drivers_history(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -180,20 +196,21 @@ def drivers_history_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     return history_summary(build_drivers_history(spark, feed_dir))
 
 
-def expired_drivers_history(spark: SparkSession, feed_dir: str,
+def expired_drivers_history(spark: SparkSession, feed_dir: str, path: str,
                             cutoff: dt.datetime = EXPIRY_CUTOFF) -> History:
-    """The drivers history with states superseded at or before ``cutoff`` removed;
+    """The drivers history, stored at ``path``, without states superseded at or before ``cutoff``;
     the cutoff is kept as the retention horizon."""
-    return history_expire(build_drivers_history(spark, feed_dir), cutoff)
+    build_drivers_history(spark, feed_dir, path)
+    return expire_stored(spark, path, cutoff)
 
 
 def drivers_history_expire(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The drivers history after expiring states superseded by 2021-03-28 00:00 UTC."""
-    return expired_drivers_history(spark, feed_dir).rows
+    return expired_drivers_history(spark, feed_dir, new_workspace(spark, "history").table_path("drivers_history")).rows
 
 
 def drivers_history_reopened(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The versions of the expired drivers history, as another session finds them in storage."""
-    path = new_workspace(spark, "history").table_path("drivers_history_stored")
-    store_history(expired_drivers_history(spark, feed_dir), path)
+    path = new_workspace(spark, "history").table_path("drivers_history")
+    expired_drivers_history(spark, feed_dir, path)
     return version_overview(open_history(spark.newSession(), path)).withColumnRenamed("rows", "drivers")

@@ -17,6 +17,14 @@ def test_load_drop_prints_counts(spark, small_feed_dir, capsys, tmp_path):
     assert "rows_in_table" in out and "lap_times" in out
 
 
+def test_history_records_drops_and_reads_a_day(spark, small_feed_dir, capsys, tmp_path):
+    asked = ["history", "--feed", small_feed_dir, "--store", str(tmp_path)]
+    assert main(asked) == 0
+    assert "rows_updated" in capsys.readouterr().out
+    assert main([*asked, "--at", "2021-04-01"]) == 0
+    assert "driver_ref" in capsys.readouterr().out
+
+
 def test_arguments_are_required():
     args = parse(["show", "driver_ranking", "--feed", "/x"])
     assert args.job == "driver_ranking" and args.rows == 20

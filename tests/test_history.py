@@ -1,15 +1,18 @@
 """Row history and keyed merges, checked against plain-Python versions of the rules."""
 
 import datetime as dt
+import shutil
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.changes import delete_where, insert_missing, update_where, upsert_all, upsert_columns
-from pitwall.operators.history import (as_of_timestamp, as_of_version, history_expire,
+from pitwall.operators.history import (as_of_timestamp, as_of_version, expire_stored, history_expire,
                                        history_record, history_start, history_summary, open_history,
-                                       store_history, version_overview)
+                                       record_stored, store_history, unused_folders, version_overview)
 from pitwall.plans import driver_history
 from tests.compare import duckdb_rows
 from tests.conftest import data_root
@@ -176,3 +179,83 @@ def test_reopened_drivers_history(spark, small_feed_dir):
     got = [tuple(r) for r in driver_history.drivers_history_reopened(spark, small_feed_dir).orderBy("version").drop("ts").collect()]
     changed = sum(states[2].get(k) != v for k, v in states[1].items())
     assert got == [(0, False, None, None), (1, True, len(states[1]), changed), (2, True, len(states[2]), 0)]
+
+
+def files_of(df):
+    return {r[0] for r in df.select(F.input_file_name()).distinct().collect()}
+
+
+def test_stored_history_writes_closed_rows_once_and_reads_skip_them(spark, tmp_path):
+    path = str(tmp_path / "history")
+    states = [spark.createDataFrame([(k, f"{k}-{k < n}") for k in range(100)], SCHEMA) for n in (0, 1, 3)]
+    grown = history_start(states[0], ["k"], day(1))
+    store_history(grown, path)
+    before = None
+    for version in (1, 2):
+        grown = history_record(grown, states[version], version, day(version + 1))
+        stored = record_stored(spark, path, states[version], version, day(version + 1))
+        closed = files_of(stored.rows.filter("valid_to_version = 1"))
+        assert before is None or closed == before
+        before = closed
+    assert sorted(stored.rows.collect(), key=str) == sorted(grown.rows.collect(), key=str)
+    assert stored.versions == grown.versions
+    for version, state in enumerate(states):
+        assert as_set(as_of_version(stored, version)) == as_set(state)
+    # Damage, made up for the test, to the files of version 1 shows which reads open them.
+    for name in before:
+        Path(urlparse(name).path).write_bytes(b"damaged")
+    assert as_set(as_of_version(stored, 2)) == as_set(states[2])
+    assert as_set(as_of_timestamp(stored, day(2))) == as_set(states[1])
+    with pytest.raises(Exception, match="damaged|Parquet|[Cc]hecksum"):
+        as_of_version(stored, 0).collect()
+
+
+def test_stored_history_survives_stopped_writes_and_expires_without_rewriting(spark, tmp_path):
+    path = str(tmp_path / "history")
+    s0 = spark.createDataFrame([(1, "a"), (2, None)], SCHEMA)
+    none = spark.createDataFrame([], SCHEMA)
+    store_history(history_start(s0, ["k"], day(1)), path)
+    # A write that stopped before its log entry: its rows must never be seen.
+    stray = history_start(spark.createDataFrame([(9, "stray")], SCHEMA), ["k"], day(2), 1).rows
+    stray.withColumn("valid_write", F.lit("stopped")).write.mode("append").partitionBy("valid_to_version", "valid_write").parquet(f"{path}/rows")
+    assert as_set(as_of_version(open_history(spark, path), 0)) == as_set(s0)
+    emptied = record_stored(spark, path, none, 1, day(2))
+    assert as_set(as_of_version(emptied, 1)) == set() and as_set(as_of_version(emptied, 0)) == as_set(s0)
+    again = record_stored(spark, path, s0, 2, day(3))
+    assert [tuple(r)[2:] for r in history_summary(again).orderBy("version").collect()] == [(2, 0, 0), (0, 0, 2), (2, 0, 0)]
+    with pytest.raises(ValueError, match="before the last one"):
+        record_stored(spark, path, s0, 3, day(2))
+    with pytest.raises(ValueError, match="already holds"):
+        store_history(again, path)
+    files = sorted(Path(path, "rows").rglob("*.parquet"))
+    expired = expire_stored(spark, path, day(2))
+    assert sorted(Path(path, "rows").rglob("*.parquet")) == files
+    assert sorted(expired.rows.collect()) == sorted(history_expire(again, day(2)).rows.collect())
+    assert as_set(as_of_timestamp(expired, day(2) + dt.timedelta(hours=1))) == set()
+    with pytest.raises(ValueError, match="retention horizon"):
+        as_of_version(expired, 0)
+    # Deleting what no read opens changes nothing.
+    unused = unused_folders(spark, path)
+    assert len(unused) == 3 and any("stopped" in folder for folder in unused)
+    for folder in unused:
+        shutil.rmtree(folder)
+    assert as_set(as_of_version(open_history(spark, path), 2)) == as_set(s0)
+
+
+def test_history_of_an_empty_table(spark, tmp_path):
+    path = str(tmp_path / "history")
+    store_history(history_start(spark.createDataFrame([], SCHEMA), ["k"], day(1)), path)
+    assert as_of_version(open_history(spark, path), 0).collect() == []
+    assert as_set(as_of_version(record_stored(spark, path, spark.createDataFrame([(1, "a")], SCHEMA), 1, day(2)), 1)) == {(1, "a")}
+
+
+def test_drivers_history_goes_on_where_it_stopped(spark, small_feed_dir, tmp_path):
+    path = str(tmp_path / "drivers")
+    drops = driver_history.drop_dates(spark, small_feed_dir)
+    first = driver_history.dimension_state(spark, small_feed_dir, "drivers", drops[0]).select(*driver_history.DRIVER_COLUMNS)
+    store_history(history_start(first, ["driver_id"], dt.datetime.fromisoformat(drops[0])), path)
+    kept = driver_history.keep_drivers_history(spark, small_feed_dir, path)
+    assert sorted(map(str, kept.rows.collect())) == sorted(map(str, driver_history.drivers_history(spark, small_feed_dir).collect()))
+    files = sorted(tmp_path.rglob("*.parquet"))
+    driver_history.keep_drivers_history(spark, small_feed_dir, path)
+    assert sorted(tmp_path.rglob("*.parquet")) == files
