@@ -1,7 +1,8 @@
 """Sorted hash arrays in files that workers map into memory.
 
-A table is split into parts by the leading bits of its 64-bit keys.  A part is one file per
-column, the first of which holds the keys in ascending order.
+A table is split into parts by the leading bits of its 64-bit keys.  A part's first file holds
+its keys in ascending order.  Most rows share their values with many others, so the second
+holds each row's place in a list of distinct rows, and each further file a column of that list.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 
 @dataclass
 class HashTable:
-    """Where the parts of a table lie: for each part its number, file name and row count."""
+    """Where the parts of a table lie: for each part its number, file name and row count.
+
+    ``kinds`` are the types of the columns beside the keys.
+    """
 
     folder: str
     bits: int
@@ -34,39 +38,55 @@ class HashTable:
         order = np.argsort(keys)
         wanted = keys[order]
         rows = np.full(len(keys), -1, np.int64)
-        columns = [np.zeros(len(keys), kind) for kind in self.kinds[1:]]
+        columns = [np.zeros(len(keys), kind) for kind in self.kinds]
         base = 0
         for number, name, count in self.parts:
             low, high = np.searchsorted(wanted, np.array([number << (64 - self.bits), ((number + 1) << (64 - self.bits)) - 1], np.uint64))
             high += int(high < len(wanted) and wanted[high] == ((number + 1) << (64 - self.bits)) - 1)
             if low < high:
-                held, *values = self.columns(name)
+                held, place, *values = self._mapped(name)
                 at = np.minimum(np.searchsorted(held, wanted[low:high]), count - 1)
                 hit = held[at] == wanted[low:high]
                 where, at = order[low:high][hit], at[hit]
                 rows[where] = base + at
+                at = place[at]
                 for column, value in zip(columns, values):
                     column[where] = value[at]
             base += count
         return rows, *columns
 
     def columns(self, name: str) -> list[np.ndarray]:
+        """A part's keys and the values of all its rows."""
+        keys, place, *values = self._mapped(name)
+        return [keys, *(value[place] for value in values)]
+
+    def _mapped(self, name: str) -> list[np.ndarray]:
         if name not in self._open:
-            self._open[name] = [_mapped(f"{self.folder}/{name}.{i}", kind) for i, kind in enumerate(self.kinds)]
+            keys, place, *values = (_mapped(f"{self.folder}/{name}.{i}", kind) for i, kind in enumerate(["<u8", "u1", *self.kinds]))
+            self._open[name] = [keys, place.view(f"<u{len(place) // len(keys)}"), *values]
         return self._open[name]
 
 
-def write_part(folder: str, *columns: np.ndarray) -> str:
+def write_part(folder: str, keys: np.ndarray, *columns: np.ndarray) -> str:
     """Write one part under a name of its own, so that a repeated task never touches another's files."""
     name = uuid.uuid4().hex
     files, path = FileSystem.from_uri(folder)
     files.create_dir(path, recursive=True)
-    for i, values in enumerate(columns):
+    for i, values in enumerate([keys, *_distinct(columns)]):
         with files.open_output_stream(f"{path}/{name}.{i}") as out:
             out.write(np.ascontiguousarray(values).data)
     return name
 
 
+def _distinct(columns: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+    """Each row's place in the list of distinct rows, in as few bytes as hold it, then that list's columns."""
+    first, place = np.zeros(1, np.int64), np.zeros(len(columns[0]), np.int64)
+    for values in columns:
+        held, inverse = np.unique(values, return_inverse=True)
+        _, first, place = np.unique(place * len(held) + inverse, return_index=True, return_inverse=True)
+    return [place.astype(np.min_scalar_type(len(first) - 1)), *(values[first] for values in columns)]
+
+
 def _mapped(uri: str, kind: str) -> np.ndarray:
     """The file's values, mapped from disk; from a remote store by way of a local file that vanishes with the mapping."""
     files, path = FileSystem.from_uri(uri)

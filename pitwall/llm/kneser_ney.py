@@ -78,17 +78,17 @@ def train(docs: DataFrame, text: str = "text", order: int = 2) -> NgramModel:
     bits = min(MOST_PART_BITS, max(1, (last or 0).bit_length()))
 
     vocabulary = texts.mapInArrow(_counter(bits, []), BLOCK).groupBy("part").applyInArrow(
-        _word_writer(f"{scratch.path}/words"), "part int, name string, n long, tokens long")
+        _word_writer(scratch.folder("counts-1")), "part int, name string, n long, tokens long")
     parts = sorted(tuple(r) for r in scratch.save(vocabulary, "vocabulary").toLocalIterator())
-    tables = [HashTable(f"{scratch.path}/words", bits, ("<u8", "<u8"), [p[:3] for p in parts])]
+    tables = [HashTable(scratch.folder("counts-1"), bits, ("<u8",), [p[:3] for p in parts])]
 
     counted = []
     for length in range(2, order + 1):
-        folder = f"{scratch.path}/counts-{length}"
+        folder = scratch.folder(f"counts-{length}")
         counted.append(scratch.save(texts.mapInArrow(_counter(bits, tables), BLOCK).groupBy("part").applyInArrow(
             _gram_writer(folder, tables[-1], length == order), FOUND), f"counted-{length}"))
         files, census = _files(counted[-1])
-        tables.append(HashTable(folder, bits, ("<u8", "<u4"), files))
+        tables.append(HashTable(folder, bits, ("<u8",), files))
 
     levels, off = [tables[-1]], [discounts(census[:4])]
     follow = counted[-1]
@@ -99,13 +99,13 @@ def train(docs: DataFrame, text: str = "text", order: int = 2) -> NgramModel:
             facts = facts.unionByName(follow.filter("name is null"))
         if length > 1:
             facts = facts.unionByName(counted[length - 2].filter("name is not null"))
-        folder = f"{scratch.path}/weights-{length}"
+        folder = scratch.folder(f"weights-{length}")
         follow = scratch.save(facts.drop("name", "census").groupBy("part").applyInArrow(
             _weight_writer(folder, tables[length - 1], tables[length - 2] if length > 1 else None, off[0]), FOUND), f"weighted-{length}")
         files, census = _files(follow)
-        levels.insert(0, HashTable(folder, bits, ("<u8", *(("<u8",) if length == 1 else ()), "<u4", "<u8", "<f8"), files))
+        levels.insert(0, HashTable(folder, bits, (*(("<u8",) if length == 1 else ()), "<u8", "<u8", "<f8"), files))
         off.insert(0, discounts(census[:4]))
-        scratch.drop(f"counted-{length + 1}", f"weighted-{length + 1}")
+        scratch.drop(f"counted-{length + 1}", f"weighted-{length + 1}", f"counts-{length}")
     scratch.drop("weighted-1")
     return NgramModel(levels[0], levels[1:], off, sum(p[3] for p in parts), max(sum(p[2] for p in parts) - 1, 0),
                       sum(n for _, _, n in tables[1].parts), [census[0], census[1], sum(census[2:])])
@@ -250,13 +250,13 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def _block(part: int, role: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": pa.array([part], pa.int32()), "role": pa.array([role], pa.int32()), "n": pa.array([len(keys)], pa.int64()),
-                            "keys": [pack(keys.astype("<u8"), ascending=True)], "counts": [pack(counts.astype("<u4"))]})
+                            "keys": [pack(keys.astype("<u8"), ascending=True)], "counts": [pack(counts.astype("<u8"))]})
 
 
 def _read(table: pa.Table, role: int = 0) -> tuple[np.ndarray, np.ndarray]:
     rows = [r for r in table.select(["role", "n", "keys", "counts"]).to_pylist() if r["role"] == role]
     keys = [unpack(r["keys"], "<u8", r["n"], ascending=True) for r in rows]
-    counts = [unpack(r["counts"], "<u4", r["n"]) for r in rows]
+    counts = [unpack(r["counts"], "<u8", r["n"]).astype(np.int64) for r in rows]
     return _summed(np.concatenate([np.zeros(0, "<u8"), *keys]), np.concatenate([np.zeros(0, np.int64), *counts]))
 
 
@@ -279,7 +279,7 @@ def _gram_writer(folder: str, shorter: HashTable, longest: bool) -> Callable:
     def write(table: pa.Table) -> pa.Table:
         keys, counts = _read(table)
         sides = [(PRECEDE, *np.unique(keys * np.uint64(GATHER) & np.uint64(0xFFFFFFFF), return_counts=True))]
-        return _written(table["part"][0].as_py(), write_part(folder, keys, counts.astype("<u4")), counts,
+        return _written(table["part"][0].as_py(), write_part(folder, keys, counts.astype("<u8")), counts,
                         _passed_on(shorter, sides + (_following(keys, counts) if longest else [])))
 
     return write
@@ -343,7 +343,7 @@ def _weight_writer(folder: str, grams: HashTable, shorter: HashTable | None, off
         rows, sums = facts(OFTEN)
         total[rows] += sums.astype(np.int64)
         counts = np.where(preceding > 0, preceding, plain).astype(np.int64)
-        columns = [keys, *([] if shorter else [plain]), counts.astype("<u4"), total.astype("<u8"), left / np.maximum(total, 1)]
+        columns = [keys, *([] if shorter else [plain]), counts.astype("<u8"), total.astype("<u8"), left / np.maximum(total, 1)]
         return _written(part, write_part(folder, *columns), counts, _passed_on(shorter, _following(np.asarray(keys), counts)) if shorter else [])
 
     return write

@@ -39,6 +39,11 @@ class Scratch:
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def folder(self, name: str) -> str:
+        """A folder for files that tasks write themselves."""
+        self._made.add(name)
+        return f"{self.path}/{name}"
+
     def drop(self, *names: str) -> None:
         for name in self._made.intersection(names):
             folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
