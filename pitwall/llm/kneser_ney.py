@@ -223,7 +223,7 @@ def _counter(bits: int, tables: list[HashTable]) -> Callable:
                 keys.append(found[0])
                 counts.append(found[1])
             if keys:
-                yield from _blocks(*_summed(np.concatenate(keys), np.concatenate(counts)), bits, 0)
+                yield from _blocks(*_summed(np.concatenate(keys), np.concatenate(counts)), bits, _steps if tables else None)
 
     return count
 
@@ -236,11 +236,28 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _blocks(keys: np.ndarray, counts: np.ndarray, bits: int, role: int) -> Iterator[pa.RecordBatch]:
-    """Ascending keys and their counts, cut by leading bits."""
+def _blocks(keys: np.ndarray, counts: np.ndarray, bits: int, fold: Callable | None) -> Iterator[pa.RecordBatch]:
+    """Ascending keys and their counts, cut by leading bits; ``fold`` turns a block's keys into values that take less space."""
     part = (keys >> np.uint64(64 - bits)).astype(np.int64)
     for a, b in _runs(part) if len(part) else ():
-        yield _block(int(part[a]), role, keys[a:b], counts[a:b])
+        if fold:
+            yield _block(int(part[a]), 0, *fold(keys[a:b], counts[a:b]), ascending=False)
+        else:
+            yield _block(int(part[a]), 0, keys[a:b], counts[a:b])
+
+
+def _steps(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows behind n-gram keys, ordered by context: above, the step from the context before; below, the last word or n-gram."""
+    pairs = keys * np.uint64(GATHER)
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    context = pairs >> np.uint64(32)
+    return np.diff(context, prepend=np.uint64(0)) << np.uint64(32) | pairs & np.uint64(0xFFFFFFFF), counts[order]
+
+
+def _keys(steps: np.ndarray) -> np.ndarray:
+    """The n-gram keys again."""
+    return _joined(np.cumsum(steps >> np.uint64(32), dtype=np.uint64), steps)
 
 
 def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -248,14 +265,14 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges[:-1].tolist(), edges[1:].tolist())
 
 
-def _block(part: int, role: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _block(part: int, role: int, keys: np.ndarray, counts: np.ndarray, ascending: bool = True) -> pa.RecordBatch:
     return pa.record_batch({"part": pa.array([part], pa.int32()), "role": pa.array([role], pa.int32()), "n": pa.array([len(keys)], pa.int64()),
-                            "keys": [pack(keys.astype("<u8"), ascending=True)], "counts": [pack(counts.astype("<u8"))]})
+                            "keys": [pack(keys.astype("<u8"), ascending)], "counts": [pack(counts.astype("<u8"))]})
 
 
-def _read(table: pa.Table, role: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def _read(table: pa.Table, role: int = 0, unfold: Callable | None = None) -> tuple[np.ndarray, np.ndarray]:
     rows = [r for r in table.select(["role", "n", "keys", "counts"]).to_pylist() if r["role"] == role]
-    keys = [unpack(r["keys"], "<u8", r["n"], ascending=True) for r in rows]
+    keys = [unfold(unpack(r["keys"], "<u8", r["n"])) if unfold else unpack(r["keys"], "<u8", r["n"], ascending=True) for r in rows]
     counts = [unpack(r["counts"], "<u8", r["n"]).astype(np.int64) for r in rows]
     return _summed(np.concatenate([np.zeros(0, "<u8"), *keys]), np.concatenate([np.zeros(0, np.int64), *counts]))
 
@@ -277,7 +294,7 @@ def _gram_writer(folder: str, shorter: HashTable, longest: bool) -> Callable:
     _check_rows(shorter)
 
     def write(table: pa.Table) -> pa.Table:
-        keys, counts = _read(table)
+        keys, counts = _read(table, unfold=_keys)
         sides = [(PRECEDE, *np.unique(keys * np.uint64(GATHER) & np.uint64(0xFFFFFFFF), return_counts=True))]
         return _written(table["part"][0].as_py(), write_part(folder, keys, counts.astype("<u8")), counts,
                         _passed_on(shorter, sides + (_following(keys, counts) if longest else [])))
