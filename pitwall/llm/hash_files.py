@@ -3,6 +3,7 @@
 A table is split into parts by the leading bits of its 64-bit keys.  A part's first file holds
 its keys in ascending order.  Most rows share their values with many others, so the second
 holds each row's place in a list of distinct rows, and each further file a column of that list.
+Tables over the same keys can share the files that hold them.
 """
 
 from __future__ import annotations
@@ -62,20 +63,27 @@ class HashTable:
 
     def _mapped(self, name: str) -> list[np.ndarray]:
         if name not in self._open:
-            keys, place, *values = (_mapped(f"{self.folder}/{name}.{i}", kind) for i, kind in enumerate(["<u8", "u1", *self.kinds]))
+            held, own = name.split()
+            keys = _mapped(f"{self.folder}/{held}.keys", "<u8")
+            place, *values = (_mapped(f"{self.folder}/{own}.{i}", kind) for i, kind in enumerate(["u1", *self.kinds]))
             self._open[name] = [keys, place.view(f"<u{len(place) // len(keys)}"), *values]
         return self._open[name]
 
 
-def write_part(folder: str, keys: np.ndarray, *columns: np.ndarray) -> str:
-    """Write one part under a name of its own, so that a repeated task never touches another's files."""
-    name = uuid.uuid4().hex
+def write_part(folder: str, keys: np.ndarray | str, *columns: np.ndarray) -> str:
+    """Write one part under a name of its own, so that a repeated task never touches another's files.
+
+    In place of the keys it takes the name of a part in the same folder that has them already.
+    """
+    own = uuid.uuid4().hex
     files, path = FileSystem.from_uri(folder)
     files.create_dir(path, recursive=True)
-    for i, values in enumerate([keys, *_distinct(columns)]):
-        with files.open_output_stream(f"{path}/{name}.{i}") as out:
+    held = keys.split()[0] if isinstance(keys, str) else own
+    written = {} if isinstance(keys, str) else {"keys": keys}
+    for ending, values in (written | dict(enumerate(_distinct(columns)))).items():
+        with files.open_output_stream(f"{path}/{own}.{ending}") as out:
             out.write(np.ascontiguousarray(values).data)
-    return name
+    return f"{held} {own}"
 
 
 def _distinct(columns: tuple[np.ndarray, ...]) -> list[np.ndarray]:

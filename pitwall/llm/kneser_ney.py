@@ -78,17 +78,18 @@ def train(docs: DataFrame, text: str = "text", order: int = 2) -> NgramModel:
     bits = min(MOST_PART_BITS, max(1, (last or 0).bit_length()))
 
     vocabulary = texts.mapInArrow(_counter(bits, []), BLOCK).groupBy("part").applyInArrow(
-        _word_writer(scratch.folder("counts-1")), "part int, name string, n long, tokens long")
+        _word_writer(f"{scratch.path}/grams-1"), "part int, name string, n long, tokens long")
     parts = sorted(tuple(r) for r in scratch.save(vocabulary, "vocabulary").toLocalIterator())
-    tables = [HashTable(scratch.folder("counts-1"), bits, ("<u8",), [p[:3] for p in parts])]
+    tables = [HashTable(f"{scratch.path}/grams-1", bits, ("<u8",), [p[:3] for p in parts])]
 
     counted = []
     for length in range(2, order + 1):
-        folder = scratch.folder(f"counts-{length}")
+        folder = f"{scratch.path}/grams-{length}"
         counted.append(scratch.save(texts.mapInArrow(_counter(bits, tables), BLOCK).groupBy("part").applyInArrow(
             _gram_writer(folder, tables[-1], length == order), FOUND), f"counted-{length}"))
         files, census = _files(counted[-1])
         tables.append(HashTable(folder, bits, ("<u8",), files))
+        scratch.free_shuffles()
 
     levels, off = [tables[-1]], [discounts(census[:4])]
     follow = counted[-1]
@@ -99,13 +100,12 @@ def train(docs: DataFrame, text: str = "text", order: int = 2) -> NgramModel:
             facts = facts.unionByName(follow.filter("name is null"))
         if length > 1:
             facts = facts.unionByName(counted[length - 2].filter("name is not null"))
-        folder = scratch.folder(f"weights-{length}")
         follow = scratch.save(facts.drop("name", "census").groupBy("part").applyInArrow(
-            _weight_writer(folder, tables[length - 1], tables[length - 2] if length > 1 else None, off[0]), FOUND), f"weighted-{length}")
+            _weight_writer(tables[length - 1], tables[length - 2] if length > 1 else None, off[0]), FOUND), f"weighted-{length}")
         files, census = _files(follow)
-        levels.insert(0, HashTable(folder, bits, (*(("<u8",) if length == 1 else ()), "<u8", "<u8", "<f8"), files))
+        levels.insert(0, HashTable(tables[length - 1].folder, bits, (*(("<u8",) if length == 1 else ()), "<u8", "<u8", "<f8"), files))
         off.insert(0, discounts(census[:4]))
-        scratch.drop(f"counted-{length + 1}", f"weighted-{length + 1}", f"counts-{length}")
+        scratch.drop(f"counted-{length + 1}", f"weighted-{length + 1}")
     scratch.drop("weighted-1")
     return NgramModel(levels[0], levels[1:], off, sum(p[3] for p in parts), max(sum(p[2] for p in parts) - 1, 0),
                       sum(n for _, _, n in tables[1].parts), [census[0], census[1], sum(census[2:])])
@@ -336,8 +336,8 @@ def _written(part: int, name: str, counts: np.ndarray, blocks: list[pa.RecordBat
             .append_column("census", pa.array([census, *[None] * (len(found) - 1)], pa.list_(pa.int64()))))
 
 
-def _weight_writer(folder: str, grams: HashTable, shorter: HashTable | None, off: list[float]) -> Callable:
-    """Write a part of a table with everything that scoring needs of its n-grams, and pass on what follows the shorter ones."""
+def _weight_writer(grams: HashTable, shorter: HashTable | None, off: list[float]) -> Callable:
+    """Write beside a part's keys everything that scoring needs of its n-grams, and pass on what follows the shorter ones."""
     base = dict(zip([p[0] for p in grams.parts], np.cumsum([0, *(p[2] for p in grams.parts)]).tolist()))
     names = {number: (name, n) for number, name, n in grams.parts}
 
@@ -360,7 +360,7 @@ def _weight_writer(folder: str, grams: HashTable, shorter: HashTable | None, off
         rows, sums = facts(OFTEN)
         total[rows] += sums.astype(np.int64)
         counts = np.where(preceding > 0, preceding, plain).astype(np.int64)
-        columns = [keys, *([] if shorter else [plain]), counts.astype("<u8"), total.astype("<u8"), left / np.maximum(total, 1)]
-        return _written(part, write_part(folder, *columns), counts, _passed_on(shorter, _following(np.asarray(keys), counts)) if shorter else [])
+        columns = [*([] if shorter else [plain]), counts.astype("<u8"), total.astype("<u8"), left / np.maximum(total, 1)]
+        return _written(part, write_part(grams.folder, name, *columns), counts, _passed_on(shorter, _following(np.asarray(keys), counts)) if shorter else [])
 
     return write

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
@@ -39,10 +40,10 @@ class Scratch:
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def folder(self, name: str) -> str:
-        """A folder for files that tasks write themselves."""
-        self._made.add(name)
-        return f"{self.path}/{name}"
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of finished steps, which it does once the driver has forgotten their plans."""
+        gc.collect()
+        self.spark._jvm.System.gc()
 
     def drop(self, *names: str) -> None:
         for name in self._made.intersection(names):
