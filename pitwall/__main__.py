@@ -86,7 +86,8 @@ def main(argv: list[str] | None = None) -> int:
         changes = withdrawal.take_back_drop(spark, args.feed, store, stored, args.drop)
         spark.createDataFrame(changes, withdrawal.CHANGES_SCHEMA).show(20, False)
     elif args.command == "history":
-        history = driver_history.keep_drivers_history(spark, args.feed, f"{args.store.rstrip('/')}/drivers_history")
+        withdrawn = ingest.withdrawn_drops(spark, ingest.open_store(spark, args.store))
+        history = driver_history.keep_drivers_history(spark, args.feed, f"{args.store.rstrip('/')}/drivers_history", withdrawn)
         (as_of_timestamp(history, args.at).orderBy("driver_id") if args.at else history_summary(history).orderBy("version")).show(100, False)
     else:
         REPORTS[args.job](spark, args.feed).show(args.rows, False)

@@ -13,6 +13,7 @@ type-2 history (see ``pitwall.operators.history``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -147,19 +148,21 @@ DRIVER_COLUMNS = ("driver_id", "driver_ref", "number", "code", "name", "dob", "n
 EXPIRY_CUTOFF = dt.datetime(2021, 3, 28, tzinfo=dt.timezone.utc)
 
 
-def keep_drivers_history(spark: SparkSession, feed_dir: str, path: str) -> History:
+def keep_drivers_history(spark: SparkSession, feed_dir: str, path: str, without: Collection[str] = ()) -> History:
     """Bring the drivers history stored at ``path`` up to date: one version for each drop it lacks.
 
     A version is the drivers table after its drop, stamped at 00:00 UTC of the drop date.
     After a stop, the next run goes on with the first drop that is not recorded.  A drop
     older than the last one recorded is refused, since versions follow each other in time.
+    Drops named in ``without`` are passed over; one that was recorded before stays in the
+    record, as what was known then, until the next drop follows it.
     """
     history = open_history(spark, path) if is_stored(spark, path) else None
     for drop in drop_dates(spark, feed_dir):
         ts = _stamp(dt.date.fromisoformat(drop))
-        if history and ts in dict(history.versions).values():
+        if drop in without or history and ts in dict(history.versions).values():
             continue
-        state = dimension_state(spark, feed_dir, "drivers", drop).select(*DRIVER_COLUMNS)
+        state = dimension_state(spark, feed_dir, "drivers", drop, without=without).select(*DRIVER_COLUMNS)
         if history is None:
             store_history(history_start(state, ["driver_id"], ts), path)
             history = open_history(spark, path)

@@ -259,3 +259,6 @@ def test_drivers_history_goes_on_where_it_stopped(spark, small_feed_dir, tmp_pat
     files = sorted(tmp_path.rglob("*.parquet"))
     driver_history.keep_drivers_history(spark, small_feed_dir, path)
     assert sorted(tmp_path.rglob("*.parquet")) == files
+    without = driver_history.keep_drivers_history(spark, small_feed_dir, str(tmp_path / "without"), [drops[1]])
+    assert [ts.date().isoformat() for _, ts in without.versions] == [drops[0], *drops[2:]]
+    assert as_set(as_of_version(without, 1)) == as_set(as_of_version(kept, 2))
