@@ -1,12 +1,13 @@
 """Mixing, sharding and URL filters on small rows made up here."""
 
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm import mixing, sharding, url_rules
+from pitwall.llm import mixing, queries, sharding, url_rules
 
 
 def test_targets_fill_up_by_weight(spark):
@@ -63,6 +64,19 @@ def test_shards_are_even_and_whole(spark):
     assert sharding.shuffle_into_shards(frame.limit(0), 10).count() == 0
 
 
+def test_whole_documents_are_dealt(spark, tmp_path, monkeypatch):
+    texts = [None, "", "two words", "gr\u00fc\u00dfe"] * 30
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    dealt, shuffle = [], sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda rows, shards: dealt.append(rows.columns) or shuffle(rows, shards))
+    out = queries.document_shards(spark, str(tmp_path)).collect()
+    assert dealt == [docs.columns]
+    held = [(t or "").encode() for t in texts]
+    assert sorted((r["doc_id"], r["size"], r["text_crc32"]) for r in out) == [(i, len(t) + 16, crc32(t)) for i, t in enumerate(held)]
+    assert Counter(r["shard"] for r in out) == {shard: 3 for shard in range(40)}
+
+
 def test_longest_stated_rule_and_mined_rules_decide(spark):
     rules = [("allow", "com", "/"), ("block", "shop.com", "/en/"), ("allow", "www.shop.com", "/en/")]
     labelled = [(f"http://host{i % 7}.org/{'cheap/pills' if i % 3 == 0 else 'cheap' if i % 3 == 1 else 'pills'}/{i}", i % 3 == 0) for i in range(300)]
