@@ -61,23 +61,28 @@ def _with_reference_flags(spark: SparkSession, feed_dir: str, df: DataFrame, dat
 def _quality_of(spark: SparkSession, feed_dir: str, dataset: str) -> DataFrame:
     raw = read_raw(spark, feed_dir, dataset)
     keys = REPORT_KEYS[dataset]
-    # Whole-row groups: NULLs compare equal; partial aggregation folds copies map-side.
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    flagged, flags = _with_reference_flags(spark, feed_dir, distinct, dataset)
+    # Whole-row groups: NULLs compare equal.  Copies share their first key, so one shuffle by it serves all groups of rows.
+    distinct = raw.repartition(keys[0]).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Rows with the same references are looked up once.
+    referring = [c for c, _, _ in REFERENCES.get(dataset, ())]
+    alike = distinct.groupBy("file_date", *referring).agg(
+        F.sum("_copies").alias("_rows"), F.sum(F.when(any_null(keys), F.col("_copies")).otherwise(0)).alias("_null_keys"),
+        F.sum(F.col("_copies") - 1).alias("_repeated"))
+    flagged, flags = _with_reference_flags(spark, feed_dir, alike, dataset)
     orphan = reduce(lambda a, b: a | b,
                     [F.col(c).isNotNull() & F.col(seen).isNull() for c, seen in flags],
                     F.lit(False))
     counts = flagged.groupBy("file_date").agg(
-        F.sum("_copies").alias("rows"),
-        F.sum(F.when(any_null(keys), F.col("_copies")).otherwise(0)).alias("null_key_rows"),
-        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
-        F.sum(F.when(orphan, F.col("_copies")).otherwise(0)).alias("orphan_rows"),
+        F.sum("_rows").alias("rows"),
+        F.sum("_null_keys").alias("null_key_rows"),
+        F.sum("_repeated").alias("repeated_rows"),
+        F.sum(F.when(orphan, F.col("_rows")).otherwise(0)).alias("orphan_rows"),
     )
-    conflicts = (distinct.filter(~any_null(keys))
-                 .groupBy("file_date", *keys).agg(F.count(F.lit(1)).alias("_versions"))
-                 .filter(F.col("_versions") >= 2)
-                 .groupBy("file_date").agg(F.count(F.lit(1)).alias("conflicting_keys")))
-    return (counts.join(conflicts, "file_date", "left")
+    # Null keys are left out while counting, and drops compared null-safely: a filter would reach the scan, and the rows would be shuffled again.
+    conflicts = (distinct.groupBy("file_date", *keys).agg(F.count(F.lit(1)).alias("_versions"))
+                 .groupBy(F.col("file_date").alias("_drop"))
+                 .agg(F.count_if((F.col("_versions") >= 2) & ~any_null(("file_date", *keys))).alias("conflicting_keys")))
+    return (counts.join(conflicts, F.col("file_date").eqNullSafe(F.col("_drop")), "left")
             .select(F.lit(DATASETS[dataset].raw_table).alias("table_name"), "file_date",
                     F.col("rows").cast("long"), F.col("null_key_rows").cast("long"),
                     F.col("repeated_rows").cast("long"),

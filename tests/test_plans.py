@@ -72,3 +72,9 @@ def test_head_to_head_sorts_no_team_group_in_one_task(spark, small_feed_dir):
     plan = plan_of(reports.teammate_battles(spark, small_feed_dir))
     windows = [line for line in plan.splitlines() if "+- Window [" in line or line.startswith("Window [")]
     assert windows and not [w for w in windows if "constructor" in w]
+
+
+def test_all_counts_of_a_quality_report_share_one_shuffle_of_the_rows(spark, small_feed_dir):
+    report = audits._quality_of(spark, small_feed_dir, "lap_times")
+    assert report.collect()
+    assert "ReusedExchange" in plan_of(report)
