@@ -74,6 +74,16 @@ def test_head_to_head_sorts_no_team_group_in_one_task(spark, small_feed_dir):
     assert windows and not [w for w in windows if "constructor" in w]
 
 
+def test_laps_that_hold_no_record_are_left_out_before_the_shuffle(spark, small_feed_dir):
+    plan = plan_of(reports.circuit_lap_records(spark, small_feed_dir))
+    assert len(re.findall(r"WindowGroupLimit \[circuit_id", plan)) == 2
+
+
+def test_every_holder_of_a_minimum_stays(spark):
+    df = spark.createDataFrame([(1, 5, "a"), (1, 5, "b"), (1, 7, "c"), (None, 3, "d"), (None, None, "e"), (2, None, "f")], "group int, v int, name string")
+    assert {r["name"] for r in reports._holders_of_minimum(df, "group", "v").collect()} == {"a", "b", "d"}
+
+
 def test_all_counts_of_a_quality_report_share_one_shuffle_of_the_rows(spark, small_feed_dir):
     report = audits._quality_of(spark, small_feed_dir, "lap_times")
     assert report.collect()
