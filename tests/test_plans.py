@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators.ranking import global_rank, rank_over_ranges
-from pitwall.plans import audits, circuits, dominance, marts, reports
+from pitwall.plans import audits, circuits, dominance, marts, race_stories, reports
 
 JOBS = [marts.race_results, marts.driver_standings, marts.calculated_race_results,
         dominance.driver_ranking, dominance.top_team_seasons, dominance.team_season_ranking,
@@ -74,6 +74,11 @@ def test_head_to_head_sorts_no_team_group_in_one_task(spark, small_feed_dir):
     assert windows and not [w for w in windows if "constructor" in w]
 
 
+def test_gaps_and_running_times_share_one_shuffle(spark, small_feed_dir):
+    plan = plan_of(race_stories.race_gap_chart(spark, small_feed_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(race_id", plan)) == 1
+
+
 def test_laps_that_hold_no_record_are_left_out_before_the_shuffle(spark, small_feed_dir):
     plan = plan_of(reports.circuit_lap_records(spark, small_feed_dir))
     assert len(re.findall(r"WindowGroupLimit \[circuit_id", plan)) == 2
