@@ -2,7 +2,7 @@
 
 A line is the set of its words.  Words are ordered by rarity; two lines whose Jaccard
 similarity reaches the threshold share a word among the rarest few of each (prefix filter).
-Lengths, positions and a 64-bit parity sketch rule out most other pairs before the words
+Lengths, positions and two 64-bit parity sketches rule out most other pairs before the words
 themselves are compared (Xiao et al., "Efficient similarity joins", 2008).
 """
 
@@ -23,8 +23,15 @@ from pitwall.llm.shared import Scratch, column, packed, unpacked
 
 SKETCH_BITS = 20
 WORD_BITS = 44
+PART_BITS = 30
 SLICE_LINES = 1 << 15
-SETS = "doc long, line int, words long, size int, parity long, prefix array<long>"
+SETS_IN_PART = 100_000
+# Earlier sets that a set lists for each rare word; if none of them matches, all others follow.
+LISTED = 2
+SETS = "doc long, line int, words long, size int, parity long, parity2 long, prefix array<long>"
+COLUMNS = {"word": "<u8", "doc": "<i8", "line": "<i4", "size": "<i4", "at": "<i4", "parity": "<u8", "parity2": "<u8"}
+POSTS = "part long, n long, " + ", ".join(f"{name} binary" for name in COLUMNS)
+PAIRS = "doc long, line int, other_doc long, other_line int, more boolean"
 
 
 def remove_repeated_lines(docs: DataFrame, key: str, text: str, threshold: float = 0.8) -> DataFrame:
@@ -38,67 +45,149 @@ def remove_repeated_lines(docs: DataFrame, key: str, text: str, threshold: float
     with equal keys and texts are one document; an empty table stays empty.  A document without
     a key has no place in the order: it keeps all its lines, and no other loses any to it.
 
-    Equal lines are one set.  As it is enough to find one earlier match for a set, each is
-    first held against the earliest set with the same rare word, which settles large groups
-    of near copies without listing their pairs; only the others meet all earlier sets.
+    Equal lines are one set.  Sets that share a rare word meet in one place, where each
+    lists a few earlier ones that may match it.  Only sets that match none of those, and
+    had more, meet all earlier ones: large groups of near copies never list all their pairs.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     texts = docs.select(column(key).cast("long").alias("doc"), column(text).cast("string").alias("text")).filter("text is not null and doc is not null")
     rarity = docs.sparkSession.sparkContext.broadcast(_frequencies(texts))
-    lines = scratch.save(texts.mapInArrow(_line_sets(rarity, threshold), SETS), "lines")
     place = F.struct("doc", "line")
-    sets = (lines.groupBy("words", "size").agg(F.min(place).alias("first"), F.min_by(F.struct("parity", "prefix"), place).alias("rest"))
-            .select("words", "size", "first", "rest.*"))
-    sets = scratch.save(sets.repartitionByRange("first").sortWithinPartitions("first").withColumn("id", F.monotonically_increasing_id()), "sets")
-    scratch.drop("lines")
-
-    posts = sets.select("id", "size", "parity", F.posexplode("prefix").alias("at", "word"))
-    facts = F.struct("id", "size", "parity", "at")
-    leaders = scratch.save(posts.groupBy("word").agg(F.min(facts).alias("other"), F.count("*").alias("n")).filter("n > 1"), "leaders")
-    shared = scratch.save(posts.join(leaders, "word"), "shared")
-    scratch.drop("leaders")
-    settled = scratch.save(_verified(shared.filter(_may_match(threshold)), sets, texts, threshold, scratch, "led"), "settled")
-    scratch.drop("led-pairs", "led-words")
-
-    others = shared.filter("n > 2").drop("other", "n")
-    met = (others.join(settled, "id", "left_anti").join(others.select("word", facts.alias("other")), "word").filter(_may_match(threshold)))
-    late = scratch.save(_verified(met, sets, texts, threshold, scratch, "met").unionByName(settled), "late")
-    scratch.drop("shared", "met-pairs", "met-words", "settled")
-
-    firsts = sets.join(late, "id", "left_anti").select(F.col("first.doc").alias("doc"), F.col("first.line").alias("line"))
+    lines = texts.mapInArrow(_line_sets(rarity, threshold), SETS)
+    sets = scratch.save(lines.groupBy("words", "size").agg(F.min(place).alias("first"), F.min_by(F.struct("parity", "parity2", "prefix"), place).alias("rest"))
+                        .select("first.*", "size", "rest.*"), "sets")
+    scratch.free_shuffles()
+
+    parts = 1 + sets.count() // SETS_IN_PART
+    pairs = scratch.save(sets.mapInArrow(_by_rare_word(parts), POSTS).groupBy("part").applyInArrow(_likely_pairs(threshold), PAIRS), "pairs")
+    scratch.free_shuffles()
+    late = scratch.save(_verified(pairs, texts, threshold, scratch, "listed"), "late")
+    scratch.drop("listed-words")
+    scratch.free_shuffles()
+    unsettled = pairs.filter("more").select("doc", "line").distinct().join(late, ["doc", "line"], "left_anti")
+    # Stored, so that Spark knows when they are few and need not shuffle all others.
+    unsettled = scratch.save(sets.join(unsettled, ["doc", "line"], "left_semi"), "unsettled")
+    if not unsettled.isEmpty():
+        met = scratch.save(_all_pairs(sets, unsettled, threshold), "met")
+        late = late.unionByName(_verified(met, texts, threshold, scratch, "met"))
+
+    firsts = sets.select("doc", "line").join(late, ["doc", "line"], "left_anti")
     kept = scratch.save(firsts.groupBy("doc").agg(F.collect_set("line").alias("kept")), "kept")
-    scratch.drop("sets", "late")
-    rows = docs.select(packed(docs), column(key).cast("long").alias("doc"), F.split(column(text).cast("string"), "\n", -1).alias("lines"))
-    judged = rows.join(kept.withColumnRenamed("doc", "of"), F.col("doc") == F.col("of"), "left").withColumn("kept", F.coalesce("kept", F.array().cast("array<int>")))
+    scratch.drop("sets", "pairs", "late", "unsettled", "met", "met-words")
+    scratch.free_shuffles()
+    rows = docs.select(packed(docs), column(key).cast("long").alias("doc")).join(kept.withColumnRenamed("doc", "of"), F.col("doc") == F.col("of"), "left")
+    judged = rows.select("row", "doc", F.split(F.col("row").getField(text).cast("string"), "\n", -1).alias("lines"),
+                         F.coalesce("kept", F.array().cast("array<int>")).alias("kept"))
     marked = judged.withColumn("left", F.filter("lines", lambda line, i: F.col("doc").isNull() | F.array_contains("kept", i) | ~line.rlike(r"[^\x20\x09-\x0D]")))
     return unpacked(marked, docs.columns, {
         text: F.array_join("left", "\n"), "n_lines": F.coalesce(F.size("lines"), F.lit(0)),
         "n_removed": F.coalesce(F.size("lines") - F.size("left"), F.lit(0))})
 
 
+def _by_rare_word(parts: int):
+    """Each set once for every rare word of it, in packed blocks for the part of the words it belongs to."""
+
+    def packed_blocks(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = pa.Table.from_batches(held).combine_chunks()
+        prefix = sets["prefix"].combine_chunks()
+        counts = np.asarray(prefix.value_lengths()).astype(np.int64)
+        word = np.asarray(prefix.flatten()).astype(np.uint64)
+        order = np.argsort(word)
+        owner = np.repeat(np.arange(len(counts)), counts)[order]
+        at = (np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts))[order]
+        columns = [word[order], *(np.asarray(sets[name])[owner] for name in ("doc", "line", "size")), at.astype(np.int32), *(np.asarray(sets[name])[owner] for name in ("parity", "parity2"))]
+        part = (columns[0] >> np.uint64(WORD_BITS - PART_BITS)).astype(np.int64) * parts >> PART_BITS
+        edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
+        for low, high in zip(edges, edges[1:]):
+            blocks = [[pack(values[low:high], ascending=i == 0)] for i, values in enumerate(columns)]
+            yield pa.record_batch([pa.array([part[low]], pa.int64()), pa.array([high - low], pa.int64()), *blocks], names=["part", "n", *COLUMNS])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= SETS_IN_PART:
+                yield from packed_blocks(held)
+                held = []
+        if held:
+            yield from packed_blocks(held)
+
+    return run
+
+
+def _likely_pairs(threshold: float):
+    """Earlier sets that each set may match, a few for every word they share, and whether there were more."""
+
+    def run(table: pa.Table) -> pa.Table:
+        blocks = zip(*(table[name].to_pylist() for name in ("n", *COLUMNS)))
+        read = [[unpack(data, kind, n, ascending=i == 0) for i, (data, kind) in enumerate(zip(block, COLUMNS.values()))] for n, *block in blocks]
+        word, doc, line, size, at, parity, parity2 = (np.concatenate(values) for values in zip(*read))
+        order = np.lexsort((size, word))
+        word, doc, line, size, at, parity, parity2 = (values[order] for values in (word, doc, line, size, at, parity, parity2))
+        first = np.flatnonzero(np.diff(word, prepend=~word[:1]) != 0)
+        place = np.arange(len(word)) - np.repeat(first, np.diff(first, append=len(word)))
+        listed, found = np.zeros(len(word), np.int64), []
+        one, step = np.flatnonzero(place > 0), 1
+        while len(one):
+            other = one - step
+            # Sizes ascend: a set too small for this one has only smaller ones before it.
+            one = one[size[other] >= threshold * size[one] - 1e-9]
+            other = one - step
+            both = size[one] + size[other]
+            overlap = np.ceil(both * (threshold / (1 + threshold)) - 1e-9).astype(np.int64)
+            likely = np.bitwise_count(parity[one] ^ parity[other]) <= both - 2 * overlap
+            a, b, overlap = one[likely], other[likely], overlap[likely]
+            likely = ((np.bitwise_count(parity2[a] ^ parity2[b]) <= size[a] + size[b] - 2 * overlap)
+                      & (np.minimum(size[a] - at[a], size[b] - at[b]) >= overlap))
+            a, b = a[likely], b[likely]
+            a_later = (doc[a] > doc[b]) | (doc[a] == doc[b]) & (line[a] > line[b])
+            for late, early in ((a[a_later], b[a_later]), (b[~a_later], a[~a_later])):
+                few = listed[late] < LISTED
+                found.append((late[few], early[few]))
+                listed[late] += 1
+            step += 1
+            one = one[place[one] >= step]
+        late, early = (np.concatenate(side).astype(np.int64) for side in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+        return pa.table({"doc": doc[late], "line": line[late], "other_doc": doc[early], "other_line": line[early], "more": listed[late] > LISTED})
+
+    return run
+
+
+def _all_pairs(sets: DataFrame, chosen: DataFrame, threshold: float) -> DataFrame:
+    """The chosen sets with all earlier ones that they may match."""
+    facts = ["doc", "line", "size", "parity", "parity2", "at"]
+    others = _posts(sets).select("word", F.struct(*facts).alias("other"))
+    met = _posts(chosen).join(others, "word").filter(_may_match(threshold))
+    return met.select("doc", "line", F.col("other.doc").alias("other_doc"), F.col("other.line").alias("other_line"))
+
+
+def _posts(sets: DataFrame) -> DataFrame:
+    return sets.select("doc", "line", "size", "parity", "parity2", F.posexplode("prefix").alias("at", "word"))
+
+
 def _may_match(threshold: float) -> Column:
     """Whether an earlier set can reach the threshold, by sizes, places of the shared word and parity sketches."""
     size, other = F.col("size"), F.col("other.size")
     overlap = F.ceil((size + other) * threshold / (1 + threshold) - 1e-9)
     rest = F.least(size - F.col("at"), other - F.col("other.at"))
-    differing = F.bit_count(F.col("parity").bitwiseXOR(F.col("other.parity")))
-    return ((F.col("other.id") < F.col("id")) & (F.least(size, other) >= threshold * F.greatest(size, other) - 1e-9)
+    differing = F.greatest(*[F.bit_count(F.col(p).bitwiseXOR(F.col(f"other.{p}"))) for p in ("parity", "parity2")])
+    return ((F.struct("other.doc", "other.line") < F.struct("doc", "line")) & (F.least(size, other) >= threshold * F.greatest(size, other) - 1e-9)
             & (rest >= overlap) & (differing <= size + other - 2 * overlap))
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, texts: DataFrame, threshold: float, scratch: Scratch, name: str) -> DataFrame:
-    """Ids of sets whose words really match those of one of their candidates."""
-    pairs = scratch.save(candidates.select("id", F.col("other.id").alias("other")).distinct(), f"{name}-pairs")
-    wanted = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
-    places = sets.join(wanted, "id").select("id", "first.*").groupBy("doc").agg(F.collect_list(F.struct("line", "id")).alias("wanted"))
-    line = F.element_at(F.split("text", "\n", -1), F.col("want.line") + 1)
-    found = texts.join(places, "doc").select("doc", "text", F.explode("wanted").alias("want")).select("want.id", line.alias("line")).dropDuplicates(["id"])
-    words = F.array_distinct(F.filter(F.split(F.translate("line", _UPPER, _UPPER.lower()), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    found = scratch.save(found.select("id", words.alias("words")), f"{name}-words")
-    both = (pairs.join(found, "id").withColumnRenamed("words", "left")
-            .join(found.select(F.col("id").alias("other"), F.col("words").alias("right")), "other"))
+def _verified(candidates: DataFrame, texts: DataFrame, threshold: float, scratch: Scratch, name: str) -> DataFrame:
+    """Places of sets whose words really match those of one of their candidates."""
+    pairs = candidates.select("doc", "line", "other_doc", "other_line").distinct()
+    wanted = candidates.select(F.explode(F.array(F.struct("doc", "line"), F.struct(F.col("other_doc").alias("doc"), F.col("other_line").alias("line")))).alias("at"))
+    places = wanted.groupBy("at.doc").agg(F.collect_set("at.line").alias("wanted"))
+    found = (texts.join(places, "doc").select("doc", F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("line"))
+             .select("doc", "line", F.element_at("lines", F.col("line") + 1).alias("text")).dropDuplicates(["doc", "line"]))
+    words = F.array_distinct(F.filter(F.split(F.translate("text", _UPPER, _UPPER.lower()), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    found = scratch.save(found.select("doc", "line", words.alias("words")), f"{name}-words")
+    both = (pairs.join(found.withColumnRenamed("words", "left"), ["doc", "line"])
+            .join(found.select(F.col("doc").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("right")), ["other_doc", "other_line"]))
     common = F.size(F.array_intersect("left", "right"))
-    return both.filter(common >= threshold * (F.size("left") + F.size("right") - common) - 1e-9).select("id").distinct()
+    return both.filter(common >= threshold * (F.size("left") + F.size("right") - common) - 1e-9).select("doc", "line").distinct()
 
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -134,7 +223,7 @@ def _hashed(words: pa.Array) -> np.ndarray:
 
 
 def _line_sets(rarity: Broadcast, threshold: float):
-    """Every line with words, as a set: a hash of it, its size, a parity sketch and its rarest words."""
+    """Every line with words, as a set: a hash of it, its size, two parity sketches and its rarest words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,11 +259,11 @@ def _as_sets(lines: pa.Array, doc: np.ndarray, number: np.ndarray, rarity: np.nd
     mixed = (hashes + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
-    parity = np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(58)), first)
+    parity, parity2 = (np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(shift) & np.uint64(63)), first) for shift in (58, 52))
     taken = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
     in_prefix = np.arange(len(owner)) - np.repeat(first, size) < np.repeat(taken, size)
     prefix = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(taken)]), pa.int32()), pa.array(hashes[in_prefix].astype(np.int64)))
     line = owner[first]
     yield pa.record_batch([pa.array(doc[line]), pa.array(number[line].astype(np.int32)), pa.array(np.add.reduceat(mixed, first).view(np.int64)),
-                           pa.array(size.astype(np.int32)), pa.array(parity.view(np.int64)), prefix],
-                          names=["doc", "line", "words", "size", "parity", "prefix"])
+                           pa.array(size.astype(np.int32)), pa.array(parity.view(np.int64)), pa.array(parity2.view(np.int64)), prefix],
+                          names=["doc", "line", "words", "size", "parity", "parity2", "prefix"])

@@ -1,6 +1,8 @@
 """Language, scoring, decontamination, line and page jobs on small rows made up here."""
 
 import math
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -136,3 +138,26 @@ def test_documents_without_a_key_keep_their_lines(spark):
     frame = spark.createDataFrame([(None, "one two three\nonly here"), (1, "one two three"), (2, "one two three\nsome more words")], "doc long, text string")
     out = {r["doc"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_lines(frame, "doc", "text").collect()}
     assert out == {None: ("one two three\nonly here", 0), 1: ("one two three", 0), 2: ("some more words", 1)}
+
+
+@pytest.mark.parametrize("listed", [1, 2])
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, listed):
+    monkeypatch.setattr(line_dedup, "LISTED", listed)
+    monkeypatch.setattr(line_dedup, "SETS_IN_PART", 100)
+    chance = random.Random(5)
+    rows = ["\n".join(" ".join(chance.sample("abcdefghijkl", chance.randint(1, 11))) for _ in range(4)) for _ in range(150)]
+    seen, expected = [], []
+    for row in rows:
+        sets = [set(line.split()) for line in row.split("\n")]
+        gone = [any(len(s & e) >= 0.8 * len(s | e) - 1e-9 for e in seen + sets[:i]) for i, s in enumerate(sets)]
+        seen += sets
+        expected.append("\n".join(line for line, left_out in zip(row.split("\n"), gone) if not left_out))
+    out = line_dedup.remove_repeated_lines(texts(spark, rows), "doc", "text").orderBy("doc").collect()
+    assert [r["text"] for r in out] == expected
+
+
+def test_texts_meet_their_kept_lines_without_a_second_copy(spark):
+    out = line_dedup.remove_repeated_lines(texts(spark, ["one two\nthree four", "one two"]), "doc", "text")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    above, below = re.split(r"\w+Join ", plan, maxsplit=1)
+    assert "split(" in above and "split(" not in below
