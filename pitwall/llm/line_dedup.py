@@ -26,11 +26,15 @@ WORD_BITS = 44
 PART_BITS = 30
 SLICE_LINES = 1 << 15
 SETS_IN_PART = 100_000
+# Size of the table that tells which lines are compared word by word, and the tasks that fill it.
+MARK_BITS = 26
+MARKING_TASKS = 8
 # Earlier sets that a set lists for each rare word; if none of them matches, all others follow.
 LISTED = 2
 SETS = "doc long, line int, words long, size int, parity long, parity2 long, prefix array<long>"
 COLUMNS = {"word": "<u8", "doc": "<i8", "line": "<i4", "size": "<i4", "at": "<i4", "parity": "<u8", "parity2": "<u8"}
 POSTS = "part long, n long, " + ", ".join(f"{name} binary" for name in COLUMNS)
+LINES = "doc long, line int, text binary"
 PAIRS = "doc long, line int, other_doc long, other_line int, more boolean"
 
 
@@ -62,18 +66,19 @@ def remove_repeated_lines(docs: DataFrame, key: str, text: str, threshold: float
     pairs = scratch.save(sets.mapInArrow(_by_rare_word(parts), POSTS).groupBy("part").applyInArrow(_likely_pairs(threshold), PAIRS), "pairs")
     scratch.free_shuffles()
     late = scratch.save(_verified(pairs, texts, threshold, scratch, "listed"), "late")
-    scratch.drop("listed-words")
+    scratch.drop("listed-texts")
     scratch.free_shuffles()
     unsettled = pairs.filter("more").select("doc", "line").distinct().join(late, ["doc", "line"], "left_anti")
     # Stored, so that Spark knows when they are few and need not shuffle all others.
     unsettled = scratch.save(sets.join(unsettled, ["doc", "line"], "left_semi"), "unsettled")
     if not unsettled.isEmpty():
         met = scratch.save(_all_pairs(sets, unsettled, threshold), "met")
+        scratch.free_shuffles()
         late = late.unionByName(_verified(met, texts, threshold, scratch, "met"))
 
     firsts = sets.select("doc", "line").join(late, ["doc", "line"], "left_anti")
     kept = scratch.save(firsts.groupBy("doc").agg(F.collect_set("line").alias("kept")), "kept")
-    scratch.drop("sets", "pairs", "late", "unsettled", "met", "met-words")
+    scratch.drop("sets", "pairs", "late", "unsettled", "met", "met-texts")
     scratch.free_shuffles()
     rows = docs.select(packed(docs), column(key).cast("long").alias("doc")).join(kept.withColumnRenamed("doc", "of"), F.col("doc") == F.col("of"), "left")
     judged = rows.select("row", "doc", F.split(F.col("row").getField(text).cast("string"), "\n", -1).alias("lines"),
@@ -165,6 +170,39 @@ def _posts(sets: DataFrame) -> DataFrame:
     return sets.select("doc", "line", "size", "parity", "parity2", F.posexplode("prefix").alias("at", "word"))
 
 
+def _slots(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    mixed = doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + line.astype(np.uint64)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mixed >> np.uint64(64 - MARK_BITS)
+
+
+def _marked(places: DataFrame) -> Broadcast:
+    """A table of bits, of fixed size, that holds every given place of a line and lets few others through."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(1 << MARK_BITS, bool)
+        for batch in batches:
+            bits[_slots(np.asarray(batch["doc"]), np.asarray(batch["line"]))] = True
+        for at, piece in enumerate(np.split(np.packbits(bits), 64)):
+            yield pa.record_batch({"at": [at], "bits": [pack(piece)]})
+
+    def either(table: pa.Table) -> pa.Table:
+        bits = np.bitwise_or.reduce([unpack(b, "u1", 1 << MARK_BITS - 9) for b in table["bits"].to_pylist()])
+        return pa.table({"at": table["at"][:1], "bits": [pack(bits)]})
+
+    pieces = places.coalesce(MARKING_TASKS).mapInArrow(mark, "at long, bits binary").groupBy("at").applyInArrow(either, "at long, bits binary")
+    marks = np.zeros((64, 1 << MARK_BITS - 9), np.uint8)
+    for at, found in pieces.collect():
+        marks[at] = unpack(found, "u1", 1 << MARK_BITS - 9)
+    return places.sparkSession.sparkContext.broadcast(marks.ravel())
+
+
+def _is_marked(marks: np.ndarray, doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    slots = _slots(doc, line)
+    return marks[slots >> np.uint64(3)] >> (np.uint64(7) - (slots & np.uint64(7))).astype(np.uint8) & 1 == 1
+
+
 def _may_match(threshold: float) -> Column:
     """Whether an earlier set can reach the threshold, by sizes, places of the shared word and parity sketches."""
     size, other = F.col("size"), F.col("other.size")
@@ -178,19 +216,29 @@ def _may_match(threshold: float) -> Column:
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: float, scratch: Scratch, name: str) -> DataFrame:
     """Places of sets whose words really match those of one of their candidates."""
     pairs = candidates.select("doc", "line", "other_doc", "other_line").distinct()
-    wanted = candidates.select(F.explode(F.array(F.struct("doc", "line"), F.struct(F.col("other_doc").alias("doc"), F.col("other_line").alias("line")))).alias("at"))
-    places = wanted.groupBy("at.doc").agg(F.collect_set("at.line").alias("wanted"))
-    found = (texts.join(places, "doc").select("doc", F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("line"))
-             .select("doc", "line", F.element_at("lines", F.col("line") + 1).alias("text")).dropDuplicates(["doc", "line"]))
-    words = F.array_distinct(F.filter(F.split(F.translate("text", _UPPER, _UPPER.lower()), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    found = scratch.save(found.select("doc", "line", words.alias("words")), f"{name}-words")
-    both = (pairs.join(found.withColumnRenamed("words", "left"), ["doc", "line"])
-            .join(found.select(F.col("doc").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("right")), ["other_doc", "other_line"]))
-    common = F.size(F.array_intersect("left", "right"))
-    return both.filter(common >= threshold * (F.size("left") + F.size("right") - common) - 1e-9).select("doc", "line").distinct()
+    wanted = candidates.select(F.inline(F.array(F.struct("doc", "line"), F.struct(F.col("other_doc").alias("doc"), F.col("other_line").alias("line")))))
+    found = texts.mapInArrow(_marked_lines(_marked(wanted)), LINES).dropDuplicates(["doc", "line"])
+    found = scratch.save(found, f"{name}-texts")
+    scratch.free_shuffles()
+    both = (pairs.join(found.withColumnRenamed("text", "left"), ["doc", "line"])
+            .join(found.select(F.col("doc").alias("other_doc"), F.col("line").alias("other_line"), F.col("text").alias("right")), ["other_doc", "other_line"]))
+    return both.select("doc", "line", "left", "right").mapInArrow(_alike(threshold), "doc long, line int").distinct()
 
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+def _alike(threshold: float):
+    """Places of the lines whose words match those of the other line."""
+
+    def match(left: bytes, right: bytes) -> bool:
+        a, b = set(left.lower().split()), set(right.lower().split())
+        common = len(a & b)
+        return common >= threshold * (len(a) + len(b) - common) - 1e-9
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (batch[side].to_pylist() for side in ("left", "right"))
+            yield batch.select(["doc", "line"]).filter(pa.array(map(match, *sides), pa.bool_()))
+
+    return run
 
 
 def _frequencies(texts: DataFrame) -> np.ndarray:
@@ -212,7 +260,7 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
 
     summed = texts.select("text").mapInArrow(count, "at long, counts binary").groupBy("at").applyInArrow(add, "at long, counts binary")
     counts = np.zeros((64, 1 << SKETCH_BITS - 6), np.uint64)
-    for at, found in summed.toLocalIterator():
+    for at, found in summed.collect():
         counts[at] = unpack(found, "<u8", 1 << SKETCH_BITS - 6)
     return np.minimum(np.log2(counts.ravel() + 1.0), 31).astype(np.uint8)
 
@@ -222,15 +270,30 @@ def _hashed(words: pa.Array) -> np.ndarray:
     return np.array(digests, np.uint64) >> np.uint64(64 - WORD_BITS)
 
 
+def _numbered_lines(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All lines of a batch of texts, with their documents and their numbers there."""
+    lines = pc.split_pattern(batch["text"], "\n")
+    counts = np.asarray(lines.value_lengths())
+    doc = np.repeat(np.asarray(batch["doc"]), counts)
+    return lines.flatten(), doc, np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _marked_lines(marks: Broadcast):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, doc, number = _numbered_lines(batch)
+            chosen = _is_marked(marks.value, doc, number)
+            yield pa.record_batch({"doc": doc[chosen], "line": number[chosen].astype(np.int32), "text": lines.filter(pa.array(chosen)).cast(pa.binary())})
+
+    return read
+
+
 def _line_sets(rarity: Broadcast, threshold: float):
     """Every line with words, as a set: a hash of it, its size, two parity sketches and its rarest words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            split = pc.split_pattern(batch["text"], "\n")
-            counts = np.asarray(split.value_lengths())
-            lines, doc = split.flatten(), np.repeat(np.asarray(batch["doc"]), counts)
-            number = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+            lines, doc, number = _numbered_lines(batch)
             for start in range(0, len(doc), SLICE_LINES):
                 chosen = slice(start, start + SLICE_LINES)
                 yield from _as_sets(lines[chosen], doc[chosen], number[chosen], rarity.value, threshold)

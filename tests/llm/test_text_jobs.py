@@ -156,6 +156,21 @@ def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, list
     assert [r["text"] for r in out] == expected
 
 
+def test_lines_to_compare_are_read_without_moving_whole_texts(spark, monkeypatch):
+    plans, save = {}, line_dedup.Scratch.save
+
+    def watched(self, df, name, *rest):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return save(self, df, name, *rest)
+
+    monkeypatch.setattr(line_dedup.Scratch, "save", watched)
+    rows = ["one two three four five six", "one two three four five seven", "one two three four five six eight\tTwo"]
+    out = line_dedup.remove_repeated_lines(texts(spark, rows), "doc", "text").orderBy("doc").collect()
+    assert [r["n_removed"] for r in out] == [0, 0, 1]
+    listed = [plan for name, plan in plans.items() if name.startswith("listed")]
+    assert listed and not any("Join" in plan for plan in listed)
+
+
 def test_texts_meet_their_kept_lines_without_a_second_copy(spark):
     out = line_dedup.remove_repeated_lines(texts(spark, ["one two\nthree four", "one two"]), "doc", "text")
     plan = out._jdf.queryExecution().executedPlan().toString()
